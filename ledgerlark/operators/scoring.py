@@ -30,7 +30,11 @@ CATEGORICAL_FEATURES = ["plan_type", "region"]
 def _prepared(df: DataFrame) -> DataFrame:
     cols = [F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]
     missing = [F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in NUMERIC_FEATURES]
-    cats = [F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL_FEATURES]
+    # Null or blank categories share one level; one-hot levels need a non-empty name.
+    cats = [
+        F.when(F.col(c).isNull() | (F.trim(F.col(c)) == ""), F.lit("unknown")).otherwise(F.col(c)).alias(c)
+        for c in CATEGORICAL_FEATURES
+    ]
     keep = [c for c in df.columns if c not in NUMERIC_FEATURES + CATEGORICAL_FEATURES]
     return df.select(*keep, *cols, *missing, *cats)
 

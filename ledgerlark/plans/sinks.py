@@ -68,26 +68,46 @@ def upsert(
     left empty disappears. A batch with a repeated key is rejected before
     anything is written. Upserting the same batch twice equals doing it once.
     """
-    repeated = batch.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
-    if repeated:
-        raise DuplicateKeyError(f"batch repeats {key} {repeated[0][key]!r}")
-    table = StoredTable(spark, location, partition_by=partition_by)
-    if not table.exists():
-        table.replace(batch)
+    batch = batch.persist()
+    try:
+        # One pass over the batch: row count, distinct keys and its partition values
+        # (one per month or date, small by construction).
+        stats = batch.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(key).alias("keys"),
+            F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys"),
+            F.collect_set(F.col(partition_by).cast("string")).alias("parts"),
+            F.max(F.col(partition_by).isNull().cast("int")).alias("null_part"),
+        ).first()
+        if stats["rows"] != stats["keys"] + min(stats["null_keys"], 1) or stats["null_keys"] > 1:
+            raise DuplicateKeyError(f"batch repeats a value of {key}")
+        table = StoredTable(spark, location, partition_by=partition_by)
+        if not table.exists():
+            table.replace(batch)
+            return table.read()
+        if stats["rows"] == 0:
+            return table.read()
+        target = table.read()
+        batch_keys = batch.select(key).distinct()
+        # Partition values compare as their folder text; one per month or date.
+        replaced_parts = [
+            r[0]
+            for r in target.join(batch_keys, key, "left_semi")
+            .select(F.col(partition_by).cast("string"))
+            .distinct()
+            .collect()
+        ]
+        touched = set(replaced_parts) | set(stats["parts"])
+        if stats["null_part"]:
+            touched.add(None)
+        touched_list = list(touched)
+        kept = target.where(_in_partitions(partition_by, touched_list)).join(batch_keys, key, "left_anti")
+        new_content = kept.unionByName(batch.select(*target.columns))
+        # Stage the new partitions before committing; the commit swaps them in.
+        table.replace_partitions(new_content, touched_list)
         return table.read()
-    target = table.read()
-    batch_keys = batch.select(key).distinct()
-    replaced = target.join(batch_keys, key, "left_semi")
-    touched_rows = batch.select(partition_by).unionByName(replaced.select(partition_by)).distinct()
-    # Partition values are one per calendar month (or snapshot date): small by construction.
-    touched = [row[0] for row in touched_rows.collect()]
-    if not touched:
-        return target
-    kept = target.where(_in_partitions(partition_by, touched)).join(batch_keys, key, "left_anti")
-    new_content = kept.unionByName(batch.select(*target.columns))
-    # Stage the new partitions before committing; the commit swaps them in.
-    table.replace_partitions(new_content, touched)
-    return table.read()
+    finally:
+        batch.unpersist()
 
 
 def _in_partitions(column: str, values: list):

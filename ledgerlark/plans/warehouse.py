@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlark.functions.parse import drop_date
@@ -217,38 +217,95 @@ def warehouse_model_build_job(spark: SparkSession, folder: str, store_root: str
 # ------------------------------------------------------------- drop replay
 
 
+def fact_rows_by_drop_date(stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
+    """For every order and every drop date that touches it, the order's fact
+    row computed from all drops up to that date, with a ``drop_date`` column.
+
+    Computed in one pass with windows per order, whose size is the order's
+    handful of versions: the newest header so far is a running ``max_by``,
+    and line totals so far are a running sum of per-version deltas (a re-sent
+    line subtracts its previous version and adds the new one, also when it
+    moves to another order).
+    """
+    header_cols = [
+        "contractor_id", "created_at", "created_date", "created_month", "status",
+        "is_completed", "is_cancelled", "is_pending", "total_amount",
+    ]
+    headers = stg_orders.select(
+        "order_id",
+        drop_date("source_file").alias("drop_date"),
+        F.col("_loaded_at"),
+        F.struct(*header_cols).alias("header"),
+    ).where(F.col("drop_date").isNotNull())
+    header_days = headers.groupBy("order_id", "drop_date").agg(
+        F.max_by(F.struct(F.col("_loaded_at").alias("at"), F.col("header").alias("h")), F.col("_loaded_at")).alias("best")
+    )
+    lines = stg_items.select(
+        "item_id", "order_id", "quantity", "line_amount", "_loaded_at", drop_date("source_file").alias("drop_date")
+    ).where(F.col("drop_date").isNotNull()).distinct()
+    by_item = Window.partitionBy("item_id").orderBy("_loaded_at", "drop_date")
+    versions = lines.select(
+        "*",
+        F.lag("order_id").over(by_item).alias("prev_order"),
+        F.lag("quantity").over(by_item).alias("prev_qty"),
+        F.lag("line_amount").over(by_item).alias("prev_amount"),
+        F.lag("item_id").over(by_item).isNotNull().alias("has_prev"),
+    )
+    zero = F.lit(0).cast("decimal(18,2)")
+    adds = versions.select(
+        "order_id", "drop_date", F.lit(1).alias("d_count"), F.col("quantity").cast("bigint").alias("d_units"),
+        F.col("line_amount").cast("decimal(28,2)").alias("d_amount"),
+    )
+    removes = versions.where(F.col("has_prev")).select(
+        F.col("prev_order").alias("order_id"), "drop_date", F.lit(-1).alias("d_count"),
+        (-F.col("prev_qty")).cast("bigint").alias("d_units"),
+        (zero - F.col("prev_amount")).cast("decimal(28,2)").alias("d_amount"),
+    )
+    line_days = adds.unionByName(removes).groupBy("order_id", "drop_date").agg(
+        F.sum("d_count").alias("d_count"), F.sum("d_units").alias("d_units"), F.sum("d_amount").alias("d_amount")
+    )
+    days = header_days.join(line_days, ["order_id", "drop_date"], "full")
+    so_far = Window.partitionBy("order_id").orderBy("drop_date").rowsBetween(Window.unboundedPreceding, 0)
+    state = days.select(
+        "order_id",
+        "drop_date",
+        F.max_by(F.col("best"), F.col("best.at")).over(so_far).alias("best"),
+        F.sum(F.coalesce("d_count", F.lit(0))).over(so_far).alias("line_item_count"),
+        F.sum(F.coalesce("d_units", F.lit(0))).over(so_far).alias("total_units"),
+        F.sum(F.coalesce("d_amount", zero)).over(so_far).alias("calculated_total_amount"),
+    ).where(F.col("best").isNotNull())
+    h = "best.h."
+    calculated = F.col("calculated_total_amount").cast("decimal(18,2)")
+    variance = (F.col(h + "total_amount") - calculated).cast("decimal(18,2)")
+    return state.select(
+        "drop_date",
+        "order_id",
+        *[F.col(h + c).alias(c) for c in header_cols[:-1]],
+        F.col(h + "total_amount").cast("decimal(18,2)").alias("order_total_amount"),
+        calculated.alias("calculated_total_amount"),
+        variance.alias("amount_variance"),
+        (F.abs(variance) > F.lit(marts.AMOUNT_TOLERANCE).cast("decimal(18,2)")).alias("has_amount_discrepancy"),
+        F.col("line_item_count").cast("bigint").alias("line_item_count"),
+        F.col("total_units").cast("bigint").alias("total_units"),
+    )
+
+
 def fct_orders_drop_replay(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Replay order and line drops date by date through upserts, as daily builds would.
 
     At each drop date the orders with a header or line in that date's drops
-    are recomputed from all drops up to that date and upserted into the fact
-    left by the previous date. The staged feeds are cached once with their
-    drop date, so each step reads only memory.
+    get their fact row as computed from all drops up to that date, upserted
+    into the fact left by the previous date. All dates' rows are computed in
+    one distributed pass and cached; each step then upserts its own slice.
     """
     use_utc(spark)
     w = Warehouse(spark, folder)
     location = location or new_run_folder(spark, "fct_replay")
-    headers = w.stg_orders.withColumn("_drop", drop_date("source_file")).cache()
-    lines = w.stg_order_items.withColumn("_drop", drop_date("source_file")).cache()
+    rows = fact_rows_by_drop_date(w.stg_orders, w.stg_order_items).cache()
     # One date per daily drop: small by construction.
-    dates = sorted(
-        r[0]
-        for r in headers.select("_drop").unionByName(lines.select("_drop")).distinct().collect()
-        if r[0] is not None
-    )
+    dates = sorted(r[0] for r in rows.select("drop_date").distinct().collect())
     for day in dates:
-        seen_headers = headers.where(F.col("_drop") <= F.lit(day)).drop("_drop")
-        seen_lines = lines.where(F.col("_drop") <= F.lit(day)).drop("_drop")
-        today = (
-            headers.where(F.col("_drop") == F.lit(day)).select("order_id")
-            .unionByName(lines.where(F.col("_drop") == F.lit(day)).select("order_id"))
-            .distinct()
-        )
-        batch = marts.fct_orders(
-            seen_headers.join(today, "order_id", "left_semi"),
-            marts.order_item_totals(seen_lines.join(today, "order_id", "left_semi")),
-        )
+        batch = rows.where(F.col("drop_date") == F.lit(day)).drop("drop_date")
         upsert(spark, location, batch, "order_id", FACT_PARTITION)
-    headers.unpersist()
-    lines.unpersist()
+    rows.unpersist()
     return StoredTable(spark, location, partition_by=FACT_PARTITION).read()
