@@ -43,12 +43,17 @@ FACT_COLUMNS = [
 def newest_version(df: DataFrame, key: str, order_by: str = "_loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_by``.
 
-    Among distinct rows tied on ``order_by`` any one is kept. Rows with a null
-    key collapse into one null-key row, as a group. Column order is kept.
+    Distinct rows tied on ``order_by`` are resolved by the greatest remaining
+    columns, compared in column order (nulls lowest), so reruns always keep
+    the same row. Rows with a null key collapse into one null-key row. Column
+    order is kept.
     """
-    others = [c for c in df.columns if c != key]
-    newest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order_by)).alias("_newest"))
-    return newest.select(key, *[F.col(f"_newest.{c}").alias(c) for c in others]).select(*df.columns)
+    others = [c for c in df.columns if c not in (key, order_by)]
+    ranked = F.struct(F.col(order_by).alias("_order"), *[F.col(c) for c in others])
+    newest = df.groupBy(key).agg(F.max(ranked).alias("_newest"))
+    picked = {c: F.col(f"_newest.{c}").alias(c) for c in others}
+    picked[order_by] = F.col("_newest._order").alias(order_by)
+    return newest.select(key, *[picked[c] for c in df.columns if c != key]).select(*df.columns)
 
 
 def order_item_totals(stg_items: DataFrame) -> DataFrame:

@@ -115,7 +115,8 @@ stg_order_items AS (
 ORDER_ITEM_TOTALS = """
 newest_items AS (
   SELECT * FROM stg_order_items
-  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY _loaded_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY _loaded_at DESC, order_id DESC NULLS LAST,
+                                   quantity DESC NULLS LAST, line_amount DESC NULLS LAST) = 1
 ),
 order_item_totals AS (
   SELECT order_id, CAST(count(*) AS BIGINT) AS line_item_count, CAST(sum(quantity) AS BIGINT) AS total_units,
@@ -126,7 +127,10 @@ order_item_totals AS (
 FCT_ORDERS = """
 newest_orders AS (
   SELECT * FROM stg_orders
-  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _loaded_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _loaded_at DESC, contractor_id DESC NULLS LAST,
+      created_at DESC NULLS LAST, created_date DESC NULLS LAST, created_month DESC NULLS LAST, status DESC NULLS LAST,
+      is_completed DESC NULLS LAST, is_cancelled DESC NULLS LAST, is_pending DESC NULLS LAST,
+      total_amount DESC NULLS LAST) = 1
 ),
 fct_orders AS (
   SELECT o.order_id, o.contractor_id, o.created_at, o.created_date, o.created_month, o.status,
@@ -143,7 +147,8 @@ fct_orders AS (
 DIM_CONTRACTORS = f"""
 newest_contractors AS (
   SELECT * FROM stg_contractors
-  QUALIFY row_number() OVER (PARTITION BY contractor_id ORDER BY _loaded_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY contractor_id ORDER BY _loaded_at DESC, contractor_name DESC NULLS LAST,
+      region DESC NULLS LAST, plan_type DESC NULLS LAST, plan_tier DESC NULLS LAST, created_date DESC NULLS LAST) = 1
 ),
 completed_activity AS (
   SELECT contractor_id, min(created_date) AS first_order_date, max(created_date) AS last_order_date,

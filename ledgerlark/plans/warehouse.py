@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlark.functions.parse import drop_date
+from ledgerlark.functions.parse import drop_date, trim_spaces
 from ledgerlark.operators import cleaning, marts
 from ledgerlark.plans.sinks import publish_table, upsert
 from ledgerlark.plans.tables import Commit, StoredTable
@@ -87,11 +87,20 @@ class Warehouse:
         """Fact rows of the given orders only, computed from all their versions and lines.
 
         Both staged feeds are semi-joined to the key list before any
-        aggregation, so the work is proportional to the touched orders.
+        aggregation, so the work is proportional to the touched orders. Line
+        versions are resolved over every version of the touched items, since
+        a newer version of a line may belong to another order.
         """
         headers = self.stg_orders.join(order_ids, "order_id", "left_semi")
-        lines = self.stg_order_items.join(order_ids, "order_id", "left_semi")
-        return marts.fct_orders(headers, marts.order_item_totals(lines))
+        item_ids = self.stg_order_items.join(order_ids, "order_id", "left_semi").select("item_id").distinct()
+        lines = self.stg_order_items.join(item_ids, "item_id", "left_semi")
+        totals = marts.order_item_totals(lines).join(order_ids, "order_id", "left_semi")
+        return marts.fct_orders(headers, totals)
+
+    def orders_of_items(self, item_rows: DataFrame) -> DataFrame:
+        """Orders holding any staged version of the given lines' items."""
+        item_ids = item_rows.select(trim_spaces("item_id").alias("item_id")).where(F.col("item_id").isNotNull()).distinct()
+        return self.stg_order_items.join(item_ids, "item_id", "left_semi").select("order_id").distinct()
 
 
 # ------------------------------------------------------------ stored models
@@ -131,13 +140,15 @@ def touched_orders(w: Warehouse, loaded_from: dt.datetime | None = None, drops:
     """Order ids with a staged header or line loaded at or after ``loaded_from``,
     or belonging to the given drops (``source_file`` values)."""
     headers = w.stg_orders.select("order_id", "source_file", "_loaded_at")
-    lines = w.stg_order_items.select("order_id", "source_file", "_loaded_at")
-    both = headers.unionByName(lines)
+    lines = w.stg_order_items.select("item_id", "source_file", "_loaded_at")
     if loaded_from is not None:
-        both = both.where(F.col("_loaded_at") >= F.lit(loaded_from).cast("timestamp"))
+        since = F.col("_loaded_at") >= F.lit(loaded_from).cast("timestamp")
+        headers, lines = headers.where(since), lines.where(since)
     if drops is not None:
-        both = both.join(F.broadcast(drops), "source_file", "left_semi")
-    return both.select("order_id").distinct()
+        headers = headers.join(F.broadcast(drops), "source_file", "left_semi")
+        lines = lines.join(F.broadcast(drops), "source_file", "left_semi")
+    # A line touches every order that holds a version of its item.
+    return headers.select("order_id").unionByName(w.orders_of_items(lines)).distinct()
 
 
 def upsert_fct_orders_demo(spark: SparkSession, folder: str, cutoff: dt.datetime | None = None) -> DataFrame:
@@ -237,13 +248,14 @@ def fact_rows_by_drop_date(stg_orders: DataFrame, stg_items: DataFrame) -> DataF
         F.col("_loaded_at"),
         F.struct(*header_cols).alias("header"),
     ).where(F.col("drop_date").isNotNull())
+    # Ties on load time resolve to the greatest header, as in ``marts.newest_version``.
     header_days = headers.groupBy("order_id", "drop_date").agg(
-        F.max_by(F.struct(F.col("_loaded_at").alias("at"), F.col("header").alias("h")), F.col("_loaded_at")).alias("best")
+        F.max(F.struct(F.col("_loaded_at").alias("at"), F.col("header").alias("h"))).alias("best")
     )
     lines = stg_items.select(
         "item_id", "order_id", "quantity", "line_amount", "_loaded_at", drop_date("source_file").alias("drop_date")
     ).where(F.col("drop_date").isNotNull()).distinct()
-    by_item = Window.partitionBy("item_id").orderBy("_loaded_at", "drop_date")
+    by_item = Window.partitionBy("item_id").orderBy("_loaded_at", "order_id", "quantity", "line_amount", "drop_date")
     versions = lines.select(
         "*",
         F.lag("order_id").over(by_item).alias("prev_order"),
@@ -269,7 +281,7 @@ def fact_rows_by_drop_date(stg_orders: DataFrame, stg_items: DataFrame) -> DataF
     state = days.select(
         "order_id",
         "drop_date",
-        F.max_by(F.col("best"), F.col("best.at")).over(so_far).alias("best"),
+        F.max(F.col("best")).over(so_far).alias("best"),
         F.sum(F.coalesce("d_count", F.lit(0))).over(so_far).alias("line_item_count"),
         F.sum(F.coalesce("d_units", F.lit(0))).over(so_far).alias("total_units"),
         F.sum(F.coalesce("d_amount", zero)).over(so_far).alias("calculated_total_amount"),

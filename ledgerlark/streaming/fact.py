@@ -54,13 +54,17 @@ def fact_batch_handler(spark: SparkSession, store_root: str, feed: str):
         if tag in applied_batches(seen):
             return
         seen.append(batch, meta={"batch": tag})
-        touched = batch.select(trim_spaces("order_id").alias("order_id")).where(F.col("order_id").isNotNull()).distinct()
+        touched = batch.select(trim_spaces("order_id").alias("order_id")).where(F.col("order_id").isNotNull())
         feeds = {
             "order_feed": _seen_rows(spark, store_root, "order_feed"),
             "order_items": _seen_rows(spark, store_root, "order_items"),
             "contractors": spark.createDataFrame([], feed_schema("contractors")),
         }
-        rows = Warehouse(spark, feeds=feeds).fct_orders_for(touched)
+        w = Warehouse(spark, feeds=feeds)
+        if feed == "order_items":
+            # A re-sent line also touches the orders that held its earlier versions.
+            touched = touched.unionByName(w.orders_of_items(batch))
+        rows = w.fct_orders_for(touched.distinct())
         upsert(spark, fact_location, rows, "order_id", FACT_PARTITION)
 
     return handle
