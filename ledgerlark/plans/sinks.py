@@ -59,7 +59,9 @@ def upsert(
     batch: DataFrame,
     key: str = "order_id",
     partition_by: str = "created_month",
-) -> DataFrame:
+    replaced_partitions: list | None = None,
+    read_back: bool = True,
+) -> DataFrame | None:
     """Merge ``batch`` into a stored table by ``key`` and read the table back.
 
     Batch rows replace target rows with the same key; new keys are inserted;
@@ -67,6 +69,10 @@ def upsert(
     are rewritten, so an order whose month changed moves, and a partition
     left empty disappears. A batch with a repeated key is rejected before
     anything is written. Upserting the same batch twice equals doing it once.
+
+    ``replaced_partitions`` may name the partitions that hold the target rows
+    being replaced, when the caller knows them; the target is then not
+    scanned to find them. With ``read_back=False`` nothing is returned.
     """
     batch = batch.persist()
     try:
@@ -84,19 +90,22 @@ def upsert(
         table = StoredTable(spark, location, partition_by=partition_by)
         if not table.exists():
             table.replace(batch)
-            return table.read()
+            return table.read() if read_back else None
         if stats["rows"] == 0:
-            return table.read()
+            return table.read() if read_back else None
         target = table.read()
         batch_keys = batch.select(key).distinct()
         # Partition values compare as their folder text; one per month or date.
-        replaced_parts = [
-            r[0]
-            for r in target.join(batch_keys, key, "left_semi")
-            .select(F.col(partition_by).cast("string"))
-            .distinct()
-            .collect()
-        ]
+        if replaced_partitions is not None:
+            replaced_parts = [None if v is None else str(v) for v in replaced_partitions]
+        else:
+            replaced_parts = [
+                r[0]
+                for r in target.join(batch_keys, key, "left_semi")
+                .select(F.col(partition_by).cast("string"))
+                .distinct()
+                .collect()
+            ]
         touched = set(replaced_parts) | set(stats["parts"])
         if stats["null_part"]:
             touched.add(None)
@@ -105,7 +114,7 @@ def upsert(
         new_content = kept.unionByName(batch.select(*target.columns))
         # Stage the new partitions before committing; the commit swaps them in.
         table.replace_partitions(new_content, touched_list)
-        return table.read()
+        return table.read() if read_back else None
     finally:
         batch.unpersist()
 

@@ -313,11 +313,24 @@ def fct_orders_drop_replay(spark: SparkSession, folder: str, location: str | Non
     use_utc(spark)
     w = Warehouse(spark, folder)
     location = location or new_run_folder(spark, "fct_replay")
-    rows = fact_rows_by_drop_date(w.stg_orders, w.stg_order_items).cache()
-    # One date per daily drop: small by construction.
+    by_order = Window.partitionBy("order_id").orderBy("drop_date")
+    rows = (
+        fact_rows_by_drop_date(w.stg_orders, w.stg_order_items)
+        .withColumn("_had_row", F.lag(F.lit(True)).over(by_order).isNotNull())
+        .withColumn("_previous_month", F.lag(FACT_PARTITION).over(by_order))
+        .cache()
+    )
+    # Months holding each date's replaced rows, known from the previous state of
+    # each order: at most a few months per drop date.
+    replaced: dict[dt.date, set] = {}
+    for r in rows.where("_had_row").select("drop_date", "_previous_month").distinct().collect():
+        replaced.setdefault(r[0], set()).add(r[1])
     dates = sorted(r[0] for r in rows.select("drop_date").distinct().collect())
     for day in dates:
-        batch = rows.where(F.col("drop_date") == F.lit(day)).drop("drop_date")
-        upsert(spark, location, batch, "order_id", FACT_PARTITION)
+        batch = rows.where(F.col("drop_date") == F.lit(day)).drop("drop_date", "_had_row", "_previous_month")
+        upsert(
+            spark, location, batch, "order_id", FACT_PARTITION,
+            replaced_partitions=list(replaced.get(day, ())), read_back=False,
+        )
     rows.unpersist()
     return StoredTable(spark, location, partition_by=FACT_PARTITION).read()
