@@ -142,3 +142,14 @@ def append_feature_snapshots(spark: SparkSession, features: DataFrame, store: st
     else:
         table.replace(features)
     return table.read()
+
+
+def materialize(spark: SparkSession, df: DataFrame, target: str, kind: str = "table") -> DataFrame:
+    """Publish a result as a session view (``kind="view"``, lazily recomputed)
+    or as a fully replaced stored table at the location ``target``."""
+    if kind == "view":
+        df.createOrReplaceTempView(target)
+        return spark.table(target)
+    if kind == "table":
+        return publish_table(spark, df, target)
+    raise ValueError(f"unknown kind {kind!r}; expected 'view' or 'table'")

@@ -43,3 +43,20 @@ def test_latest_features_keep_newest(spark, scratch):
         q.awaitTermination()
     got = sorted(tuple(r) for r in read_online_features(spark, f"{scratch}/online").select("record_id", "event_time", "x").collect())
     assert got == [("C1", dt.date(2024, 2, 29), 2), ("C2", dt.date(2024, 3, 31), 3)]
+
+
+def test_failure_alarm_stream_counts_late_lines(spark, scratch):
+    import datetime as dt
+
+    from ledgerlark.streaming.alarms import LOG_SCHEMA, read_alarms, start_failure_alarm_stream
+
+    logs = f"{scratch}/logs"
+    t = dt.datetime(2024, 1, 1, 0, 5)
+    on_time = [(t, "j", 1, "ERROR", "Job failed: boom", t), (t + dt.timedelta(hours=2), "j", 2, "INFO", "ok", t + dt.timedelta(hours=2))]
+    # Made up for the test: a failure line that reaches the log store two hours after it happened.
+    late = [(t + dt.timedelta(minutes=1), "j", 3, "ERROR", "Job failed: late", t + dt.timedelta(hours=2))]
+    for rows in (on_time, late):
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(logs)
+        start_failure_alarm_stream(spark, logs, f"{scratch}/alarms", f"{scratch}/cp").awaitTermination()
+    got = [(r["window_start"], r["failures"], r["state"]) for r in read_alarms(spark, f"{scratch}/alarms").collect()]
+    assert got == [(t, 2, "ALARM")]
