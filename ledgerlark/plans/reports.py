@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlark.operators import metrics, quality
+from ledgerlark.operators import arrivals, metrics, quality
 from ledgerlark.plans.warehouse import Warehouse
 from ledgerlark.sources.raw import FEED_COLUMNS, RawTables
 
@@ -179,3 +179,12 @@ def spend_agreement_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.spend_agreement_audit(
         w.dim_contractors, w.mart_contractor_metrics, metrics.regional_aov(w.fct_orders, w.dim_contractors)
     )
+
+
+def late_drop_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.late_drop_report(_wh(spark, folder).stg_orders)
+
+
+def order_status_latency_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return arrivals.order_status_latency(w.stg_orders, w.dim_contractors)
