@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.functions.parse import DECIMAL_TEXT, INTEGER_TEXT, drop_date, iso_date, timestamp_strict, trim_spaces
@@ -164,23 +164,21 @@ def staging_ingest(
         raw = raw_feeds[raw_name]
         known = spark.createDataFrame([(d,) for d in sorted(done.get(feed, ()))], "source_file string")
         fresh = raw.join(F.broadcast(known), "source_file", "left_anti").select(*raw.columns)
-        read_obs = Observation(f"read_{feed}")
-        written_obs = Observation(f"written_{feed}")
-        observed = fresh.observe(
-            read_obs, F.count(F.lit(1)).alias("rows"), F.collect_set("source_file").alias("drops")
-        )
-        cleaned = clean(observed, now).observe(written_obs, F.count(F.lit(1)).alias("rows"))
-        table = StoredTable(spark, staging_root, feed, STAGING_PARTITIONS[feed])
-        files = log.stage(feed, cleaned, table.partition_by)
-        read_stats = read_obs.get
-        if read_stats["rows"] == 0:
+        # Rows per new drop: reads only the source_file column; one row per drop.
+        per_drop = {r[0]: r[1] for r in fresh.groupBy("source_file").count().collect()}
+        rows_read = sum(per_drop.values())
+        if rows_read == 0:
             counts.append((feed, 0, 0))
             continue
+        table = StoredTable(spark, staging_root, feed, STAGING_PARTITIONS[feed])
+        files = log.stage(feed, clean(fresh, now), table.partition_by)
+        # Row counts of the written files come from their Parquet footers.
+        rows_written = spark.read.parquet(*files).count() if files else 0
         root = log.root
         added[feed] = [f.split(root.split(":", 1)[-1] + "/", 1)[-1] for f in files]
-        schemas[feed] = cleaned.schema.json()
-        drops[feed] = sorted(read_stats["drops"])
-        counts.append((feed, int(read_stats["rows"]), int(written_obs.get["rows"])))
+        schemas[feed] = clean(fresh, now).schema.json()
+        drops[feed] = sorted(d for d in per_drop if d is not None)
+        counts.append((feed, int(rows_read), int(rows_written)))
     if fail_before_commit:
         raise RuntimeError("ingest stopped before its commit")
     if drops:
