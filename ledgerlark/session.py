@@ -31,12 +31,15 @@ def shared_folder(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and job tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, a local folder is created and registered.
+    Only when neither is set and Spark runs in local mode, a local folder is
+    created and registered; on a cluster the setting is required.
     """
     folder = spark.conf.get(CHECKPOINT_KEY, None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="ledgerlark-")
         spark.conf.set(CHECKPOINT_KEY, folder)
         spark.sparkContext.setCheckpointDir(folder)
@@ -62,28 +65,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def list_child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the direct children of a folder; empty when it does not exist."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
-
-
 def rename_path(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a file or folder within one file system."""
     jvm = spark.sparkContext._jvm
     src = jvm.org.apache.hadoop.fs.Path(source)
     fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)))
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a path this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path):
-        fs.delete(hadoop_path, True)
