@@ -97,6 +97,21 @@ def read_csv_drops(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return conform_raw(df, feed)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    Cleaning parses text with regular expressions, so it is CPU-bound; a feed
+    captured as one unsplittable file would otherwise be parsed by a single
+    task. A round-robin repartition to the default parallelism fixes that; a
+    scan that already has enough splits (many files, as at scale) is left
+    alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class RawTables:
     """The project's tables in one folder: ``<folder>/<name>.parquet``.
@@ -112,7 +127,7 @@ class RawTables:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def feed(self, name: str) -> DataFrame:
-        return read_raw_feed(self.spark, self.path(name), name)
+        return spread(read_raw_feed(self.spark, self.path(name), name))
 
     def table(self, name: str) -> DataFrame:
         use_utc(self.spark)
