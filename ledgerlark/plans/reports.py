@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlark.operators import arrivals, metrics, quality
+from ledgerlark.operators import arrivals, marts, metrics, quality
 from ledgerlark.plans.warehouse import Warehouse
 from ledgerlark.sources.raw import FEED_COLUMNS, RawTables
 
@@ -153,24 +154,46 @@ def source_freshness_report(spark: SparkSession, folder: str, enforce: bool = Tr
     return quality.raise_on_stale(report) if enforce else report
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def quality_report_job(spark: SparkSession, folder: str, enforce: bool = False) -> DataFrame:
     """All declared column tests and both suites; with ``enforce`` a failed
-    error-severity test fails the run after the report is computed."""
+    error-severity test fails the run after the report is computed.
+
+    The six models are each read by several tests, so they are persisted
+    (memory, spilling to disk) and materialized once instead of being rebuilt
+    per test; a lost executor's blocks are recomputed from their lineage.
+    """
     w = _wh(spark, folder)
+    stg_orders = _materialized(w.stg_orders)
+    stg_items = _materialized(w.stg_order_items)
+    stg_contractors = _materialized(w.stg_contractors)
+    fct = _materialized(marts.fct_orders(stg_orders, marts.order_item_totals(stg_items)))
+    dim = _materialized(marts.dim_contractors(stg_contractors, fct, metrics.DEFAULT_AS_OF))
+    mart = _materialized(marts.mart_contractor_metrics(dim, fct, metrics.DEFAULT_AS_OF))
     models = {
-        "stg_orders": w.stg_orders,
-        "stg_contractors": w.stg_contractors,
-        "stg_order_items": w.stg_order_items,
-        "fct_orders": w.fct_orders,
-        "dim_contractors": w.dim_contractors,
-        "mart_contractor_metrics": w.mart_contractor_metrics,
+        "stg_orders": stg_orders,
+        "stg_contractors": stg_contractors,
+        "stg_order_items": stg_items,
+        "fct_orders": fct,
+        "dim_contractors": dim,
+        "mart_contractor_metrics": mart,
     }
     suites = [
-        ("fct_order_errors", "error", quality.fct_order_errors(w.fct_orders, w.dim_contractors)),
-        ("amount_discrepancy", "warn", quality.warn_amount_discrepancy(w.fct_orders)),
-        ("volume_spike", "warn", quality.warn_volume_spike(w.fct_orders, metrics.DEFAULT_AS_OF)),
+        ("fct_order_errors", "error", quality.fct_order_errors(fct, dim)),
+        ("amount_discrepancy", "warn", quality.warn_amount_discrepancy(fct)),
+        ("volume_spike", "warn", quality.warn_volume_spike(fct, metrics.DEFAULT_AS_OF)),
     ]
     report = quality.quality_report(models, suites)
+    # The report has one row per test (35), so it is kept and the models released.
+    rows = report.collect()
+    for model in models.values():
+        model.unpersist()
+    report = spark.createDataFrame(rows, report.schema)
     return quality.raise_on_blocking_failures(report) if enforce else report
 
 
