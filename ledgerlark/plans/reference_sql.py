@@ -409,7 +409,7 @@ CHECK_COMPLETED_WITHOUT_ITEMS = FACT_CHECK_BASE + "SELECT * FROM fct_orders WHER
 CHECK_FUTURE_DATED = FACT_CHECK_BASE + "SELECT * FROM fct_orders WHERE created_at > TIMESTAMP '2024-07-01 00:00:00'"
 CHECK_NEGATIVE_COUNTS = FACT_CHECK_BASE + "SELECT * FROM fct_orders WHERE line_item_count < 0 OR total_units < 0"
 
-FCT_ORDER_ERRORS = _with(*WITH_DIM) + """
+FCT_ORDER_ERRORS_BODY = """
 SELECT order_id AS failing_key, 'duplicate_order_id' AS test_name FROM fct_orders GROUP BY order_id HAVING count(*) > 1
 UNION ALL SELECT order_id, 'null_order_id' FROM fct_orders WHERE order_id IS NULL
 UNION ALL SELECT order_id, 'null_contractor_id' FROM fct_orders WHERE contractor_id IS NULL
@@ -423,6 +423,7 @@ UNION ALL SELECT order_id, 'completed_order_no_line_items' FROM fct_orders WHERE
 UNION ALL SELECT order_id, 'future_dated_order' FROM fct_orders WHERE created_at > TIMESTAMP '2024-07-01 00:00:00'
 UNION ALL SELECT order_id, 'negative_counts' FROM fct_orders WHERE line_item_count < 0 OR total_units < 0
 """
+FCT_ORDER_ERRORS = _with(*WITH_DIM) + FCT_ORDER_ERRORS_BODY
 
 WARN_AMOUNT_DISCREPANCY = FACT_CHECK_BASE + """
 SELECT order_id AS failing_key, 'amount_discrepancy' AS test_name, order_total_amount, calculated_total_amount,
@@ -430,8 +431,8 @@ SELECT order_id AS failing_key, 'amount_discrepancy' AS test_name, order_total_a
 FROM fct_orders WHERE is_completed AND abs(amount_variance) > 0.01
 """
 
-WARN_VOLUME_SPIKE = _with(*BASE) + f"""
-, monthly AS (
+VOLUME_SPIKE_CTES = f"""
+monthly AS (
   SELECT contractor_id, CAST(date_trunc('month', created_date) AS DATE) AS period, count(*) AS order_count
   FROM fct_orders WHERE NOT is_cancelled AND created_date IS NOT NULL AND created_date <= {AS_OF}
   GROUP BY 1, 2
@@ -439,11 +440,13 @@ WARN_VOLUME_SPIKE = _with(*BASE) + f"""
   SELECT *, avg(order_count) OVER (PARTITION BY contractor_id ORDER BY period ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS baseline,
          sum(order_count) OVER (PARTITION BY contractor_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
   FROM monthly
-)
-SELECT contractor_id, period, CAST(order_count AS BIGINT) AS order_count, CAST(baseline AS DOUBLE) AS baseline,
-       'volume_spike' AS test_name
-FROM scored WHERE prior >= 2 AND order_count > 3 * baseline AND period = DATE '2024-06-01'
-"""
+),
+volume_spike AS (
+  SELECT contractor_id, period, CAST(order_count AS BIGINT) AS order_count, CAST(baseline AS DOUBLE) AS baseline,
+         'volume_spike' AS test_name
+  FROM scored WHERE prior >= 2 AND order_count > 3 * baseline AND period = DATE '2024-06-01'
+)"""
+WARN_VOLUME_SPIKE = _with(*BASE, VOLUME_SPIKE_CTES) + "SELECT * FROM volume_spike"
 
 WARN_CALENDAR_SPIKE = _with(*BASE) + f"""
 , weekly AS (
@@ -623,6 +626,72 @@ FROM sums
 """
 
 
+def _unique(model: str, col: str) -> str:
+    return (
+        f"SELECT '{model}', '{col}', 'unique', 'error', (SELECT count(*) FROM (SELECT {col} FROM {model} "
+        f"WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1))"
+    )
+
+
+def _not_null(model: str, col: str) -> str:
+    return f"SELECT '{model}', '{col}', 'not_null', 'error', (SELECT count(*) FROM {model} WHERE {col} IS NULL)"
+
+
+def _accepted(model: str, col: str, values: str) -> str:
+    return (
+        f"SELECT '{model}', '{col}', 'accepted_values', 'error', "
+        f"(SELECT count(DISTINCT {col}) FROM {model} WHERE {col} IS NOT NULL AND {col} NOT IN ({values}))"
+    )
+
+
+def _relationship(model: str, col: str, parent: str, field: str) -> str:
+    return (
+        f"SELECT '{model}', '{col}', 'relationships', 'error', (SELECT count(*) FROM {model} c "
+        f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{field} = c.{col}))"
+    )
+
+
+STATUSES = "'completed', 'cancelled', 'pending'"
+REGIONS = "'northeast', 'southeast', 'midwest', 'west', 'southwest'"
+PLANS = "'starter', 'professional', 'enterprise'"
+ACTIVITY = "'never_ordered', 'active', 'at_risk', 'churned'"
+
+QUALITY_TESTS = [
+    _unique("stg_orders", "order_id"), _not_null("stg_orders", "order_id"),
+    _unique("stg_contractors", "contractor_id"), _not_null("stg_contractors", "contractor_id"),
+    _unique("stg_order_items", "item_id"), _not_null("stg_order_items", "item_id"),
+    _unique("fct_orders", "order_id"), _not_null("fct_orders", "order_id"),
+    _unique("dim_contractors", "contractor_id"), _not_null("dim_contractors", "contractor_id"),
+    _unique("mart_contractor_metrics", "contractor_id"), _not_null("mart_contractor_metrics", "contractor_id"),
+    _not_null("stg_orders", "contractor_id"), _not_null("stg_orders", "created_at"), _not_null("stg_orders", "total_amount"),
+    _not_null("stg_contractors", "contractor_name"), _not_null("stg_contractors", "created_date"),
+    _not_null("stg_order_items", "order_id"), _not_null("stg_order_items", "product_id"),
+    _not_null("fct_orders", "contractor_id"), _not_null("fct_orders", "created_at"), _not_null("fct_orders", "status"),
+    _not_null("fct_orders", "order_total_amount"),
+    _accepted("stg_orders", "status", STATUSES), _accepted("fct_orders", "status", STATUSES),
+    _accepted("stg_contractors", "region", REGIONS), _accepted("stg_contractors", "plan_type", PLANS),
+    _accepted("dim_contractors", "region", REGIONS), _accepted("dim_contractors", "plan_type", PLANS),
+    _accepted("dim_contractors", "activity_status", ACTIVITY),
+    _relationship("stg_order_items", "order_id", "stg_orders", "order_id"),
+    _relationship("fct_orders", "contractor_id", "dim_contractors", "contractor_id"),
+    "SELECT 'fct_orders', '', 'fct_order_errors', 'error', (SELECT count(*) FROM order_errors)",
+    "SELECT 'fct_orders', '', 'amount_discrepancy', 'warn', "
+    "(SELECT count(*) FROM fct_orders WHERE is_completed AND abs(amount_variance) > 0.01)",
+    "SELECT 'fct_orders', '', 'volume_spike', 'warn', (SELECT count(*) FROM volume_spike)",
+]
+
+QUALITY_REPORT = (
+    _with(*WITH_DIM, ORDER_GAPS, MART, VOLUME_SPIKE_CTES, "order_errors AS (" + FCT_ORDER_ERRORS_BODY + ")")
+    + ", tests(model, column_name, test_name, severity, failures) AS ("
+    + "\nUNION ALL ".join(QUALITY_TESTS)
+    + """)
+SELECT model, column_name, test_name, severity, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'error' THEN 'fail' ELSE 'warn' END AS status
+FROM tests
+"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose result is fixed."""
     return {
@@ -684,4 +753,5 @@ def oracle_queries() -> dict[str, str]:
         "append_feature_snapshots": CHURN_FEATURES,
         "churn_feature_store_build": CONFORM_FEATURES,
         "spend_agreement_audit": SPEND_AGREEMENT_AUDIT,
+        "quality_report": QUALITY_REPORT,
     }
