@@ -136,9 +136,9 @@ def order_days(fct: DataFrame) -> DataFrame:
     return days.withColumn("gap_sq", F.when(F.col("n_done") > 0, gap * gap))
 
 
-def _visible_stats(fct: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+def _visible_stats(fct: DataFrame, dates: Sequence[dt.date], days: DataFrame | None = None) -> DataFrame:
     """Per (contractor, snapshot) sums over the order days visible at the snapshot."""
-    days = order_days(fct)
+    days = order_days(fct) if days is None else days
     exploded = days.select(
         "*",
         F.explode(F.filter(_date_array(dates), lambda s: s >= F.col("created_date"))).alias("event_time"),
@@ -214,11 +214,17 @@ def _feature_columns(wanted: Sequence[str]) -> list[Column]:
     return [exprs[c].alias(c) if c in exprs else F.col(c) for c in wanted]
 
 
-def _features(dim: DataFrame, fct: DataFrame, dates: Sequence[dt.date], columns: Sequence[str]) -> DataFrame:
+def _features(
+    dim: DataFrame,
+    fct: DataFrame,
+    dates: Sequence[dt.date],
+    columns: Sequence[str],
+    days: DataFrame | None = None,
+) -> DataFrame:
     spine = _profile_spine(dim, dates)
     needs_orders = any(c not in PROFILE_COLUMNS for c in columns)
     if needs_orders:
-        spine = spine.join(_visible_stats(fct, dates), KEY_COLUMNS, "left")
+        spine = spine.join(_visible_stats(fct, dates, days), KEY_COLUMNS, "left")
     return spine.select(*KEY_COLUMNS, *_feature_columns(columns))
 
 
@@ -242,9 +248,18 @@ def regularity_features(dim: DataFrame, fct: DataFrame, dates: Sequence[dt.date]
     return _features(dim, fct, dates, REGULARITY_COLUMNS)
 
 
-def churn_features(dim: DataFrame, fct: DataFrame, dates: Sequence[dt.date] = DEFAULT_SNAPSHOTS) -> DataFrame:
-    """The 24-column point-in-time churn feature table."""
-    return _features(dim, fct, dates, FEATURE_COLUMNS)
+def churn_features(
+    dim: DataFrame,
+    fct: DataFrame,
+    dates: Sequence[dt.date] = DEFAULT_SNAPSHOTS,
+    days: DataFrame | None = None,
+) -> DataFrame:
+    """The 24-column point-in-time churn feature table.
+
+    ``days`` may pass a precomputed :func:`order_days` table, so that jobs
+    computing many snapshot dates one at a time reduce the fact only once.
+    """
+    return _features(dim, fct, dates, FEATURE_COLUMNS, days)
 
 
 # -------------------------------------------------------------------- labels

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,21 +132,23 @@ def churn_feature_backfill(
     dates = sorted(set(dates or fe.weekly_dates(BACKFILL_FIRST, BACKFILL_LAST)))
     table = StoredTable(spark, store, partition_by="event_time")
     stored = stored_snapshot_dates(table)
-    fct = w.fct_orders.cache()
-    dim = w.dim_contractors.cache()
+    # The fact is reduced once to contractor-day rows shared by every step.
+    days = fe.order_days(w.fct_orders).persist(StorageLevel.MEMORY_AND_DISK)
+    dim = w.dim_contractors.persist(StorageLevel.MEMORY_AND_DISK)
+    fct = w.fct_orders
     done = 0
     for day in dates:
         if day in stored:
             continue
         if stop_after is not None and done >= stop_after:
             break
-        rows = fe.churn_features(dim, fct, [day])
+        rows = fe.churn_features(dim, fct, [day], days=days)
         if table.exists():
             table.replace_partitions(rows, [day], meta={"snapshot": day.isoformat()})
         else:
             table.replace(rows, meta={"snapshot": day.isoformat()})
         done += 1
-    fct.unpersist()
+    days.unpersist()
     dim.unpersist()
     return table.read().select(*fe.KEY_COLUMNS, *fe.FEATURE_COLUMNS)
 

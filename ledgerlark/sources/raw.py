@@ -107,7 +107,9 @@ def spread(df: DataFrame) -> DataFrame:
     alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    # Split count of the planned scan, read on the JVM side without running a job.
+    splits = df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
+    if splits < cores:
         return df.repartition(cores)
     return df
 

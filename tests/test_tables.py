@@ -132,3 +132,21 @@ def _late_feeds(spark):
     o, i, c = completed(spark, [("O1", "C1", "2024-01-01", "pending"), ("O2", "C2", "2024-01-01", "completed")])
     resent = orders(spark, [("O1", "C1", "2024-02-01 10:00:00", "completed", "100.00", 5)])
     return {"order_feed": o.unionByName(resent), "order_items": i, "contractors": c}
+
+
+def test_backfill_resumes_to_the_same_rows(spark, scratch, tables_root):
+    import os
+
+    from ledgerlark.operators import features as fe
+    from ledgerlark.plans.churn import churn_feature_backfill
+
+    folder = os.path.join(tables_root, "sf0.001")
+    dates = [dt.date(2024, 1, 5), dt.date(2024, 1, 12), dt.date(2024, 1, 19)]
+    churn_feature_backfill(spark, folder, f"{scratch}/a", dates, stop_after=1)
+    resumed = churn_feature_backfill(spark, folder, f"{scratch}/a", dates)
+    straight = churn_feature_backfill(spark, folder, f"{scratch}/b", dates)
+    w = Warehouse(spark, folder)
+    expected = fe.churn_features(w.dim_contractors, w.fct_orders, dates)
+    cols = ["record_id", "event_time", "orders_lifetime", "spend_lifetime", "stddev_days_between_orders"]
+    assert _rows(resumed, *cols) == _rows(straight, *cols) == _rows(expected, *cols)
+    assert len(StoredTable(spark, f"{scratch}/a", partition_by="event_time").log.commits()) == 3
