@@ -7,8 +7,10 @@ string as landed, plus ``source_file`` (the drop path,
 
 A feed is read either from a captured Parquet table (one table holding all
 drops) or from a folder of CSV drops. Either way the declared all-string
-schema is enforced: columns are selected by name and a column missing from a
-drop reads as null there.
+schema is enforced. Parquet columns are selected by name, so a column missing
+from a capture reads as null; CSV headers are validated against the declared
+columns, so a drop with another layout fails the read instead of being
+misread (``raw_schema_crawl`` reports how columns come and go across drops).
 """
 
 from __future__ import annotations
@@ -76,9 +78,10 @@ def read_raw_feed(spark: SparkSession, location: str, feed: str) -> DataFrame:
 def read_csv_drops(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Read a folder of CSV drops (``.../dt=YYYY-MM-DD/<file>.csv``) as a raw feed.
 
-    Columns are matched by header name, so a drop that adds or lacks a column
-    still reads; ``source_file`` is the path of the drop relative to the
-    ``raw/`` root when present, else the full path.
+    Every drop must carry the declared header (checked against the schema);
+    ``source_file`` is the path of the drop relative to the ``raw/`` root when
+    present, else the full path, and ``_loaded_at`` the file's modification
+    time.
     """
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS[feed]])
     df = (

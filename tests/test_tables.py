@@ -150,3 +150,19 @@ def test_backfill_resumes_to_the_same_rows(spark, scratch, tables_root):
     cols = ["record_id", "event_time", "orders_lifetime", "spend_lifetime", "stddev_days_between_orders"]
     assert _rows(resumed, *cols) == _rows(straight, *cols) == _rows(expected, *cols)
     assert len(StoredTable(spark, f"{scratch}/a", partition_by="event_time").log.commits()) == 3
+
+
+def test_csv_drops_read_with_declared_schema(spark, scratch):
+    import os
+
+    from ledgerlark.sources.raw import read_raw_feed
+
+    folder = os.path.join(scratch, "raw", "order_items", "dt=2024-01-02")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "order_items-00.csv"), "w") as handle:
+        handle.write("item_id,order_id,product_id,quantity,unit_price\nI1, O1 ,P1,2.7,\nI2,O1,,3,1.005\n")
+    rows = read_raw_feed(spark, os.path.join(scratch, "raw", "order_items"), "order_items").collect()
+    by_id = {r["item_id"]: r for r in rows}
+    assert by_id["I1"]["order_id"] == " O1 " and by_id["I1"]["quantity"] == "2.7"
+    assert by_id["I2"]["source_file"] == "raw/order_items/dt=2024-01-02/order_items-00.csv"
+    assert by_id["I2"]["_loaded_at"] is not None
