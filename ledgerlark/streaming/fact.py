@@ -3,7 +3,7 @@
 Each feed is read as a stream of drops. Every micro-batch
 
 1. appends its raw rows to the feed's *seen* table (one atomic commit that
-   also records the batch, so a replayed batch is recognised and skipped);
+   also records the batch, so a replayed batch is not appended twice);
 2. takes the order ids the batch touches;
 3. recomputes those orders' fact rows from every header and line seen so far;
 4. upserts them into the fact by ``order_id``.
@@ -51,9 +51,11 @@ def fact_batch_handler(spark: SparkSession, store_root: str, feed: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = _seen(spark, store_root, feed)
         tag = f"{feed}:{batch_id}"
-        if tag in applied_batches(seen):
-            return
-        seen.append(batch, meta={"batch": tag})
+        # A replayed batch (after a failure) is not appended twice; the upsert
+        # below is idempotent, so it runs again in case the failure came after
+        # the append and before the fact was updated.
+        if tag not in applied_batches(seen):
+            seen.append(batch, meta={"batch": tag})
         touched = batch.select(trim_spaces("order_id").alias("order_id")).where(F.col("order_id").isNotNull())
         feeds = {
             "order_feed": _seen_rows(spark, store_root, "order_feed"),

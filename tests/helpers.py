@@ -1,4 +1,8 @@
-"""Builders for small raw feeds used by the unit tests."""
+"""Builders for small raw feeds used by the unit tests.
+
+All rows here and in the tests are made up for the tests; some are
+deliberately malformed to exercise the cleaning rules.
+"""
 
 from __future__ import annotations
 

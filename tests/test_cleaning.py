@@ -9,6 +9,7 @@ from ledgerlark.operators import cleaning
 
 
 def _dirty_orders(spark):
+    # Made up for the test: deliberately malformed ids, times, statuses and totals.
     return orders(spark, [
         ("O1", "C1", "2024-01-05 10:00:00", " Completed ", "100.00"),
         ("  ", "C1", "2024-01-05T10:00:00Z", "pending", "0"),

@@ -80,3 +80,35 @@ def test_approximate_distinct_is_exact_when_small(spark):
     o, i, c = completed(spark, specs)
     rows = metrics.active_contractors_approx(_wh(spark, o, i, c).fct_orders).collect()
     assert [(r["order_count"], r["active_contractors_est"]) for r in rows] == [(40, 9)]
+
+
+def test_approximations_keep_their_bounds(spark, tables_root):
+    import math
+    import os
+
+    from pyspark.sql import functions as F
+
+    w = Warehouse(spark, os.path.join(tables_root, "sf0.01"))
+    fct = w.fct_orders
+    est = {r["month"]: r["active_contractors_est"] for r in metrics.active_contractors_approx(fct).collect()}
+    exact = {
+        r[0]: r[1]
+        for r in fct.where("is_completed AND created_date IS NOT NULL")
+        .groupBy(F.trunc("created_date", "month"))
+        .agg(F.count_distinct("contractor_id"))
+        .collect()
+    }
+    assert est.keys() == exact.keys()
+    for month, n in exact.items():
+        assert est[month] == n if n < 100 else abs(est[month] - n) <= 0.05 * n
+    values: dict = {}
+    completed = fct.where("is_completed").join(w.dim_contractors.select("contractor_id", "region"), "contractor_id")
+    for r in completed.select("region", "order_total_amount").collect():
+        values.setdefault(r[0], []).append(r[1])
+    for row in metrics.order_value_percentiles_by_region(fct, w.dim_contractors).collect():
+        ordered = sorted(values[row["region"]])
+        n = len(ordered)
+        assert row["order_count"] == n and row["p50"] <= row["p90"] <= row["p99"]
+        for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            ranks = [i + 1 for i, v in enumerate(ordered) if v == row[col]]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n

@@ -30,6 +30,7 @@ def test_money_rounds_half_up_before_any_test(spark):
 
 
 def test_money_rejects_text_that_is_not_a_decimal(spark):
+    # Made up for the test: malformed money text as it arrives in raw feeds.
     for bad in ["x", "N/A", "12,50", "$126.06", "1e3", "", "\t1.00", None]:
         assert _one(spark, bad, money) is None, bad
 

@@ -16,6 +16,7 @@ def test_fact_errors_fire_and_pass(spark):
     o, i, c = completed(spark, [("O1", "C1", "2024-01-01", "completed"), ("O2", "C1", "2024-01-02", "completed")])
     w = _wh(spark, o, i, c)
     assert quality.fct_order_errors(w.fct_orders, w.dim_contractors).count() == 0
+    # Made up for the test: an order of an unknown contractor, dated ahead, and one with a corrupted time.
     bad = orders(spark, [
         ("O3", "C404", "2024-07-02 00:00:01", "void", "1.00"),
         ("O4", "C1", "garbage", "completed", "1.00"),

@@ -60,3 +60,27 @@ def test_failure_alarm_stream_counts_late_lines(spark, scratch):
         start_failure_alarm_stream(spark, logs, f"{scratch}/alarms", f"{scratch}/cp").awaitTermination()
     got = [(r["window_start"], r["failures"], r["state"]) for r in read_alarms(spark, f"{scratch}/alarms").collect()]
     assert got == [(t, 2, "ALARM")]
+
+
+def test_fact_batch_replay_after_failure(spark, scratch, monkeypatch):
+    import pytest
+
+    import ledgerlark.streaming.fact as fact
+
+    batch = orders(spark, [("O1", "C1", "2024-01-01 10:00:00", "completed", "5.00", 0)])
+    handle = fact.fact_batch_handler(spark, scratch, "order_feed")
+    real_upsert = fact.upsert
+
+    def failing_upsert(*args, **kwargs):
+        raise RuntimeError("lost before the fact was written")
+
+    monkeypatch.setattr(fact, "upsert", failing_upsert)
+    with pytest.raises(RuntimeError):
+        handle(batch, 0)
+    monkeypatch.setattr(fact, "upsert", real_upsert)
+    handle(batch, 0)
+    handle(batch, 0)
+    rows = fact.read_fact(spark, scratch).collect()
+    assert [(r["order_id"], r["status"]) for r in rows] == [("O1", "completed")]
+    seen = fact._seen_rows(spark, scratch, "order_feed").count()
+    assert seen == 1
