@@ -100,6 +100,32 @@ def read_csv_drops(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return conform_raw(df, feed)
 
 
+def read_drops_by_name(spark: SparkSession, drops: list[str]) -> DataFrame:
+    """Read CSV drops whose headers may differ and merge their columns by name.
+
+    Each drop is read with its own header, every column as text; the drops
+    are then unioned by column name, so a column that appears in a later drop
+    or disappears from recent ones is kept, null where a drop lacks it. Meant
+    for discovering the layout of new drops (a crawl over a day's files), where
+    the number of drops per call is small.
+    """
+    if not drops:
+        raise ValueError("no drops given")
+    merged = None
+    for path in drops:
+        if not path_exists(spark, path):
+            raise FileNotFoundError(f"drop not found at {path}")
+        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        file_path = F.col("_metadata.file_path")
+        relative = F.regexp_extract(file_path, r"(raw/.*)$", 1)
+        df = df.withColumn("source_file", F.when(relative != "", relative).otherwise(file_path)).withColumn(
+            "_loaded_at", F.col("_metadata.file_modification_time")
+        )
+        merged = df if merged is None else merged.unionByName(df, allowMissingColumns=True)
+    feed_cols = [c for c in merged.columns if c not in LOAD_COLUMNS]
+    return merged.select(*feed_cols, *LOAD_COLUMNS)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the session has cores.
 

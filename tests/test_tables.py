@@ -166,3 +166,28 @@ def test_csv_drops_read_with_declared_schema(spark, scratch):
     assert by_id["I1"]["order_id"] == " O1 " and by_id["I1"]["quantity"] == "2.7"
     assert by_id["I2"]["source_file"] == "raw/order_items/dt=2024-01-02/order_items-00.csv"
     assert by_id["I2"]["_loaded_at"] is not None
+
+
+def test_drops_with_changing_headers_merge_by_name(spark, scratch):
+    import os
+
+    from ledgerlark.plans.staging import raw_schema_crawl
+    from ledgerlark.sources.raw import read_drops_by_name
+
+    paths = []
+    for day, text in [
+        ("2023-09-30", "order_id,contractor_id,total_amount\nO1,C1,10.00\n"),
+        ("2023-10-01", "order_id,contractor_id,total_amount,po_number\nO2,C1,x,PO-1\n"),
+    ]:
+        folder = os.path.join(scratch, "raw", "orders", f"dt={day}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "orders-00.csv"), "w") as handle:
+            handle.write(text)
+        paths.append(folder)
+    merged = read_drops_by_name(spark, paths)
+    assert merged.columns == ["order_id", "contractor_id", "total_amount", "po_number", "source_file", "_loaded_at"]
+    rows = {r["order_id"]: r["po_number"] for r in merged.collect()}
+    assert rows == {"O1": None, "O2": "PO-1"}
+    crawl = {r["column_name"]: r for r in raw_schema_crawl({"order_feed": merged}).collect()}
+    assert crawl["po_number"]["present_drops"] == 1 and str(crawl["po_number"]["first_drop"]) == "2023-10-01"
+    assert crawl["total_amount"]["inferred_type"] == "string" and crawl["order_id"]["inferred_type"] == "string"
