@@ -345,6 +345,8 @@ FROM order_feed
 WHERE order_id IS NOT NULL AND contractor_id IS NOT NULL AND {_money('total_amount')} >= 0
 """
 
+STREAMED_ORDERS = "SELECT * EXCLUDE (_staged_at) FROM (" + INGEST_ORDERS + ")"
+
 INGEST_CONTRACTORS = f"""
 SELECT {_trim('contractor_id')} AS contractor_id, {_trim('name')} AS name, lower({_trim('region')}) AS region,
        lower({_trim('plan_type')}) AS plan_type, {_iso_date('created_at')} AS created_at, source_file, _loaded_at,
@@ -361,6 +363,13 @@ FROM order_items
 WHERE item_id IS NOT NULL AND order_id IS NOT NULL AND {_int('quantity')} > 0 AND {_money('unit_price')} > 0
 """
 
+INGEST_JOB_COUNTS = (
+    "SELECT 'orders' AS feed, CAST((SELECT count(*) FROM order_feed) AS BIGINT) AS rows_read, "
+    "CAST((SELECT count(*) FROM (" + INGEST_ORDERS + ")) AS BIGINT) AS rows_written "
+    "UNION ALL SELECT 'contractors', (SELECT count(*) FROM contractors), (SELECT count(*) FROM (" + INGEST_CONTRACTORS + ")) "
+    "UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items), (SELECT count(*) FROM (" + INGEST_ORDER_ITEMS + "))"
+)
+
 STAMP_LOAD_TIME = "SELECT *, TIMESTAMPTZ '2024-07-01 06:30:00+00' AS _staged_at FROM contractors"
 
 STAGING_REJECTS = f"""
@@ -596,6 +605,10 @@ SELECT m.record_id, m.label_date, CAST(m.churned AS INTEGER) AS churned, m.featu
 FROM matched m LEFT JOIN churn_features f ON f.record_id = m.record_id AND f.event_time = m.feature_time
 """
 
+LATEST_FEATURES = _with(*FEATURE_BASE) + """
+SELECT * FROM churn_features
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY event_time DESC) = 1"""
+
 CONFORM_FEATURES = _with(*FEATURE_BASE) + """
 SELECT record_id, strftime(event_time, '%Y-%m-%d') AS event_time, plan_type, CAST(plan_tier AS BIGINT) AS plan_tier, region,
        CAST(days_on_platform AS BIGINT) AS days_on_platform, CAST(months_on_platform AS BIGINT) AS months_on_platform,
@@ -754,4 +767,7 @@ def oracle_queries() -> dict[str, str]:
         "churn_feature_store_build": CONFORM_FEATURES,
         "spend_agreement_audit": SPEND_AGREEMENT_AUDIT,
         "quality_report": QUALITY_REPORT,
+        "incremental_ingest_restart": STREAMED_ORDERS,
+        "staging_ingest_job": INGEST_JOB_COUNTS,
+        "latest_features_stream": LATEST_FEATURES,
     }
