@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.numbers import cents, exact_ratio
 from ledgerlark.functions.parse import money
+from ledgerlark.operators.marts import newest_version
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
 RETENTION_WINDOWS = (30, 60, 90)
@@ -257,3 +258,43 @@ def order_value_percentiles_by_region(
     return summary.select(
         "region", "order_count", *[F.col("q")[i].cast("decimal(18,2)").alias(name) for i, name in enumerate(names)]
     ).orderBy(F.col("region").asc_nulls_last())
+
+
+def product_spend_concentration(stg_items: DataFrame, fct: DataFrame, top_n: int = 10) -> DataFrame:
+    """Share of completed line spend held by the top products each month.
+
+    Lines (newest version of each item) of completed, dated fact orders are
+    summed per month and product with map-side partial aggregation, so a
+    product on a tenth of all lines is still one row per month. Products are
+    then ranked within their month; that window holds one row per product
+    sold that month, which the catalogue bounds. Ties in spend rank by
+    product id.
+    """
+    lines = newest_version(
+        stg_items.select("item_id", "order_id", "product_id", "line_amount", "_loaded_at"), "item_id"
+    )
+    orders = fct.where(F.col("is_completed") & F.col("created_date").isNotNull()).select(
+        "order_id", F.col("created_month").alias("month")
+    )
+    by_product = (
+        lines.join(orders, "order_id")
+        .groupBy("month", "product_id")
+        .agg(F.sum("line_amount").alias("spend"))
+    )
+    ranked = by_product.withColumn(
+        "rank",
+        F.row_number().over(Window.partitionBy("month").orderBy(F.col("spend").desc(), F.col("product_id").asc_nulls_last())),
+    )
+    monthly = ranked.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("products"),
+        F.sum("spend").cast("decimal(18,2)").alias("line_spend"),
+        F.sum(F.when(F.col("rank") <= top_n, F.col("spend"))).cast("decimal(18,2)").alias("top_spend"),
+        F.max_by("product_id", F.when(F.col("rank") == 1, F.lit(1))).alias("top_product"),
+        F.max(F.when(F.col("rank") == 1, F.col("spend"))).cast("decimal(18,2)").alias("top_product_spend"),
+    )
+    return monthly.select(
+        "month", "products", "line_spend", "top_spend",
+        exact_ratio(cents(F.col("top_spend")) * 100, cents(F.col("line_spend")), 1).alias("top_share_pct"),
+        "top_product",
+        exact_ratio(cents(F.col("top_product_spend")) * 100, cents(F.col("line_spend")), 1).alias("top_product_share_pct"),
+    ).orderBy("month")

@@ -188,3 +188,8 @@ def late_drop_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def order_status_latency_job(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     return arrivals.order_status_latency(w.stg_orders, w.dim_contractors)
+
+
+def product_spend_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return metrics.product_spend_concentration(w.stg_order_items, w.fct_orders)

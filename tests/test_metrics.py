@@ -112,3 +112,19 @@ def test_approximations_keep_their_bounds(spark, tables_root):
         for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             ranks = [i + 1 for i, v in enumerate(ordered) if v == row[col]]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
+
+
+def test_product_spend_concentration(spark):
+    from helpers import items
+
+    o, _, c = completed(spark, [("O1", "C1", "2024-01-05", "completed"), ("O2", "C1", "2024-01-06", "completed"), ("O3", "C1", "2024-01-07", "cancelled")])
+    i = items(spark, [
+        ("I1", "O1", "P1", "3", "10.00"), ("I2", "O1", "P2", "1", "5.00"), ("I3", "O2", "P3", "1", "5.00"),
+        ("I4", "O3", "P9", "100", "1.00"), ("I1", "O1", "P1", "1", "10.00", 2),
+    ])
+    w = _wh(spark, o, i, c)
+    rows = metrics.product_spend_concentration(w.stg_order_items, w.fct_orders, top_n=2).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r["products"] == 3 and r["line_spend"] == Decimal("20.00") and r["top_spend"] == Decimal("15.00")
+    assert r["top_product"] == "P1" and r["top_share_pct"] == 75.0 and r["top_product_share_pct"] == 50.0
