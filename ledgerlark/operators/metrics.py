@@ -271,7 +271,7 @@ def product_spend_concentration(stg_items: DataFrame, fct: DataFrame, top_n: int
     product id.
     """
     lines = newest_version(
-        stg_items.select("item_id", "order_id", "product_id", "line_amount", "_loaded_at"), "item_id"
+        stg_items.select("item_id", "order_id", "quantity", "line_amount", "product_id", "_loaded_at"), "item_id"
     )
     orders = fct.where(F.col("is_completed") & F.col("created_date").isNotNull()).select(
         "order_id", F.col("created_month").alias("month")

@@ -705,6 +705,32 @@ FROM tests
 )
 
 
+PRODUCT_SPEND_CONCENTRATION = _with(*BASE) + f"""
+, product_lines AS (
+  SELECT * FROM stg_order_items
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY _loaded_at DESC, order_id DESC NULLS LAST,
+      quantity DESC NULLS LAST, line_amount DESC NULLS LAST, product_id DESC NULLS LAST) = 1
+), by_product AS (
+  SELECT f.created_month AS month, i.product_id, sum(i.line_amount) AS spend
+  FROM product_lines i JOIN fct_orders f USING (order_id)
+  WHERE f.is_completed AND f.created_date IS NOT NULL
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY spend DESC, product_id ASC NULLS LAST) AS rk FROM by_product
+), monthly AS (
+  SELECT month, count(*) AS products, sum(spend) AS line_spend, sum(spend) FILTER (WHERE rk <= 10) AS top_spend,
+         max(product_id) FILTER (WHERE rk = 1) AS top_product, max(spend) FILTER (WHERE rk = 1) AS top_product_spend
+  FROM ranked GROUP BY month
+)
+SELECT month, CAST(products AS BIGINT) AS products, CAST(line_spend AS DECIMAL(18,2)) AS line_spend,
+       CAST(top_spend AS DECIMAL(18,2)) AS top_spend,
+       {_half_up(_cents('top_spend') + ' * 100', _cents('line_spend'), 1)} AS top_share_pct,
+       top_product,
+       {_half_up(_cents('top_product_spend') + ' * 100', _cents('line_spend'), 1)} AS top_product_share_pct
+FROM monthly ORDER BY month
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose result is fixed."""
     return {
@@ -770,4 +796,5 @@ def oracle_queries() -> dict[str, str]:
         "incremental_ingest_restart": STREAMED_ORDERS,
         "staging_ingest_job": INGEST_JOB_COUNTS,
         "latest_features_stream": LATEST_FEATURES,
+        "product_spend_concentration": PRODUCT_SPEND_CONCENTRATION,
     }
