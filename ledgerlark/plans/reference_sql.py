@@ -506,13 +506,20 @@ GROUP BY 1, 2, 3
 
 # ----------------------------------------------------------------- features
 
-SNAPSHOT_DATES = """
-snapshot_dates AS (
-  SELECT CAST(last_day(d) AS DATE) AS s
-  FROM range(DATE '2023-03-01', DATE '2024-04-01', INTERVAL 1 MONTH) t(d)
-),
+def _spine(dates_sql: str) -> str:
+    return f"""
+snapshot_dates AS ({dates_sql}),
 spine AS (SELECT d.contractor_id AS record_id, sd.s AS event_time FROM dim_contractors d, snapshot_dates sd)"""
 
+
+# Month ends 2023-03-31 .. 2024-03-31, and every Friday 2023-01-06 .. 2024-06-28.
+SNAPSHOT_DATES = _spine(
+    "SELECT CAST(last_day(d) AS DATE) AS s FROM range(DATE '2023-03-01', DATE '2024-04-01', INTERVAL 1 MONTH) t(d)"
+)
+WEEKLY_DATES = _spine(
+    "SELECT CAST(d AS DATE) AS s FROM range(DATE '2023-01-06', DATE '2024-06-29', INTERVAL 7 DAY) t(d)"
+)
+
 FEATURES = f"""
 visible AS (
   SELECT sp.record_id, sp.event_time, f.created_date, f.is_completed, f.is_cancelled, f.order_total_amount
@@ -566,6 +573,7 @@ churn_features AS (
 )"""
 
 FEATURE_BASE = WITH_DIM + (SNAPSHOT_DATES, FEATURES)
+CHURN_FEATURE_BACKFILL = _with(*WITH_DIM, WEEKLY_DATES, FEATURES) + "SELECT * FROM churn_features"
 
 SNAPSHOT_SPINE = _with(*WITH_DIM, SNAPSHOT_DATES) + "SELECT * FROM spine"
 CHURN_FEATURES = _with(*FEATURE_BASE) + "SELECT * FROM churn_features"
@@ -731,6 +739,50 @@ FROM monthly ORDER BY month
 """
 
 
+def _crawl_part(feed: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        t = _trim(c)
+        parts.append(
+            f"SELECT '{feed}' AS feed, '{c}' AS column_name, source_file, {c} AS value, "
+            f"regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS INTEGER) IS NOT NULL AS is_int, "
+            f"regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS BIGINT) IS NOT NULL AS is_bigint, "
+            f"regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') AS is_decimal, "
+            f"{_iso_date(c)} IS NOT NULL AS is_date, {_strict_ts(c)} IS NOT NULL AS is_timestamp FROM {feed}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+RAW_SCHEMA_CRAWL = (
+    "WITH cells AS ("
+    + " UNION ALL ".join(
+        [
+            _crawl_part("contractors", ["contractor_id", "name", "region", "plan_type", "created_at"]),
+            _crawl_part("order_feed", ["order_id", "contractor_id", "created_at", "status", "total_amount", "po_number"]),
+            _crawl_part("order_items", ["item_id", "order_id", "product_id", "quantity", "unit_price"]),
+        ]
+    )
+    + """), stats AS (
+  SELECT feed, column_name,
+         count(DISTINCT source_file) FILTER (WHERE value IS NOT NULL) AS present_drops,
+         min(CAST(regexp_extract(source_file, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE)) FILTER (WHERE value IS NOT NULL) AS first_drop,
+         max(CAST(regexp_extract(source_file, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE)) FILTER (WHERE value IS NOT NULL) AS last_drop,
+         coalesce(bool_and(coalesce(is_int, false)) FILTER (WHERE value IS NOT NULL), true) AS a_int,
+         coalesce(bool_and(coalesce(is_bigint, false)) FILTER (WHERE value IS NOT NULL), true) AS a_bigint,
+         coalesce(bool_and(coalesce(is_decimal, false)) FILTER (WHERE value IS NOT NULL), true) AS a_decimal,
+         coalesce(bool_and(coalesce(is_date, false)) FILTER (WHERE value IS NOT NULL), true) AS a_date,
+         coalesce(bool_and(coalesce(is_timestamp, false)) FILTER (WHERE value IS NOT NULL), true) AS a_timestamp
+  FROM cells GROUP BY feed, column_name
+)
+SELECT feed, column_name,
+       CASE WHEN a_int THEN 'int' WHEN a_bigint THEN 'bigint' WHEN a_decimal THEN 'decimal'
+            WHEN a_date THEN 'date' WHEN a_timestamp THEN 'timestamp' ELSE 'string' END AS inferred_type,
+       CAST(present_drops AS BIGINT) AS present_drops, first_drop, last_drop
+FROM stats
+"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose result is fixed."""
     return {
@@ -797,4 +849,6 @@ def oracle_queries() -> dict[str, str]:
         "staging_ingest_job": INGEST_JOB_COUNTS,
         "latest_features_stream": LATEST_FEATURES,
         "product_spend_concentration": PRODUCT_SPEND_CONCENTRATION,
+        "churn_feature_backfill": CHURN_FEATURE_BACKFILL,
+        "raw_schema_crawl": RAW_SCHEMA_CRAWL,
     }
