@@ -126,21 +126,25 @@ def read_drops_by_name(spark: SparkSession, drops: list[str]) -> DataFrame:
     return merged.select(*feed_cols, *LOAD_COLUMNS)
 
 
+def is_single_file(spark: SparkSession, location: str) -> bool:
+    """Whether a location is one file (not a folder of files)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(path).isFile())
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
+    """Spread a feed read from one unsplittable file across the session's cores.
 
     Cleaning parses text with regular expressions, so it is CPU-bound; a feed
-    captured as one unsplittable file would otherwise be parsed by a single
-    task. A round-robin repartition to the default parallelism fixes that; a
-    scan that already has enough splits (many files, as at scale) is left
-    alone.
+    captured as a single file with one row group would otherwise be parsed by
+    a single task. A round-robin repartition to the default parallelism fixes
+    that. Callers apply it only to single-file captures: a folder of many
+    files (as at scale) already yields enough splits and is left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    # Split count of the planned scan, read on the JVM side without running a job.
-    splits = df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
-    if splits < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores)
 
 
 @dataclass
@@ -158,7 +162,8 @@ class RawTables:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def feed(self, name: str) -> DataFrame:
-        return spread(read_raw_feed(self.spark, self.path(name), name))
+        df = read_raw_feed(self.spark, self.path(name), name)
+        return spread(df) if is_single_file(self.spark, self.path(name)) else df
 
     def table(self, name: str) -> DataFrame:
         use_utc(self.spark)
