@@ -191,3 +191,15 @@ def test_drops_with_changing_headers_merge_by_name(spark, scratch):
     crawl = {r["column_name"]: r for r in raw_schema_crawl({"order_feed": merged}).collect()}
     assert crawl["po_number"]["present_drops"] == 1 and str(crawl["po_number"]["first_drop"]) == "2023-10-01"
     assert crawl["total_amount"]["inferred_type"] == "string" and crawl["order_id"]["inferred_type"] == "string"
+
+
+def test_model_build_rerun_changes_nothing(spark, scratch):
+    feeds = _late_feeds(spark)
+    first = warehouse_model_build(spark, None, scratch, feeds=feeds)
+    fact = StoredTable(spark, f"{scratch}/fct_orders", partition_by="created_month")
+    before = (_rows(fact.read(), "order_id", "status", "created_month"), len(fact.log.commits()))
+    second = warehouse_model_build(spark, None, scratch, feeds=feeds)
+    fact = StoredTable(spark, f"{scratch}/fct_orders", partition_by="created_month")
+    assert (_rows(fact.read(), "order_id", "status", "created_month"), len(fact.log.commits())) == before
+    cols = ["contractor_id", "total_orders", "total_spend", "activity_status"]
+    assert _rows(first, *cols) == _rows(second, *cols)
