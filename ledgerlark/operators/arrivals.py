@@ -66,9 +66,14 @@ def order_status_latency(stg_orders: DataFrame, dim: DataFrame) -> DataFrame:
         .agg(
             F.min(F.when(F.col("status") == "pending", F.col("_loaded_at"))).alias("pending_at"),
             F.min(F.when(F.col("status").isin("completed", "cancelled"), F.col("_loaded_at"))).alias("final_at"),
-            F.max_by("contractor_id", F.col("_loaded_at")).alias("contractor_id"),
-            F.max_by("created_month", F.col("_loaded_at")).alias("order_month"),
-            F.max_by("status", F.col("_loaded_at")).alias("final_status"),
+            # The newest version, ties broken by the greatest row as elsewhere.
+            F.max(F.struct("_loaded_at", "contractor_id", "created_month", "status")).alias("newest"),
+        )
+        .select(
+            "order_id", "pending_at", "final_at",
+            F.col("newest.contractor_id").alias("contractor_id"),
+            F.col("newest.created_month").alias("order_month"),
+            F.col("newest.status").alias("final_status"),
         )
         .where(F.col("pending_at").isNotNull() & (F.col("final_at") > F.col("pending_at")))
         .withColumn("latency_days", F.datediff(F.to_date("final_at"), F.to_date("pending_at")))
