@@ -783,6 +783,29 @@ FROM stats
 )
 
 
+ORDER_STATUS_LATENCY = _with(*WITH_DIM) + f"""
+, newest AS (
+  SELECT order_id, contractor_id, created_month AS order_month, status AS final_status FROM stg_orders
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _loaded_at DESC, contractor_id DESC NULLS LAST,
+      created_month DESC NULLS LAST, status DESC NULLS LAST) = 1
+), loads AS (
+  SELECT order_id,
+         min(_loaded_at) FILTER (WHERE status = 'pending') AS pending_at,
+         min(_loaded_at) FILTER (WHERE status IN ('completed', 'cancelled')) AS final_at
+  FROM stg_orders GROUP BY order_id
+), per_order AS (
+  SELECT n.*, CAST(timezone('UTC', l.final_at) AS DATE) - CAST(timezone('UTC', l.pending_at) AS DATE) AS latency
+  FROM newest n JOIN loads l USING (order_id)
+  WHERE l.pending_at IS NOT NULL AND l.final_at > l.pending_at
+)
+SELECT p.order_month, d.region, p.final_status, CAST(count(*) AS BIGINT) AS orders,
+       {_half_up('sum(p.latency)', 'count(*)', 2)} AS avg_latency_days,
+       CAST(max(p.latency) AS INTEGER) AS max_latency_days
+FROM per_order p JOIN dim_contractors d USING (contractor_id)
+GROUP BY 1, 2, 3
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose result is fixed."""
     return {
@@ -851,4 +874,5 @@ def oracle_queries() -> dict[str, str]:
         "product_spend_concentration": PRODUCT_SPEND_CONCENTRATION,
         "churn_feature_backfill": CHURN_FEATURE_BACKFILL,
         "raw_schema_crawl": RAW_SCHEMA_CRAWL,
+        "order_status_latency": ORDER_STATUS_LATENCY,
     }
