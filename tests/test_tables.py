@@ -203,3 +203,24 @@ def test_model_build_rerun_changes_nothing(spark, scratch):
     assert (_rows(fact.read(), "order_id", "status", "created_month"), len(fact.log.commits())) == before
     cols = ["contractor_id", "total_orders", "total_spend", "activity_status"]
     assert _rows(first, *cols) == _rows(second, *cols)
+
+
+def test_racing_writers_cannot_share_a_commit(spark, scratch):
+    from ledgerlark.plans.tables import Commit, CommitConflict, CommitLog
+
+    first, second = CommitLog(spark, scratch), CommitLog(spark, scratch)
+    first.commit(Commit(meta={"writer": 1}))
+    # The second writer saw the folder before the first commit landed.
+    second._commit_paths = lambda refresh=False: []
+    with pytest.raises(CommitConflict):
+        second.commit(Commit(meta={"writer": 2}))
+    assert [c.meta for c in CommitLog(spark, scratch).commits()] == [{"writer": 1}]
+
+
+def test_materialize_as_view_or_table(spark, scratch):
+    df = spark.createDataFrame([(1,), (2,)], "id int")
+    assert sinks.materialize(spark, df, "ledgerlark_view_test", "view").count() == 2
+    assert spark.table("ledgerlark_view_test").count() == 2
+    assert _rows(sinks.materialize(spark, df, scratch, "table"), "id") == [(1,), (2,)]
+    with pytest.raises(ValueError):
+        sinks.materialize(spark, df, scratch, "cube")
