@@ -28,8 +28,10 @@ def late_drop_report(stg_orders: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.min(drop_date("source_file")).alias("first_drop"),
-            F.min_by("created_date", F.col("_loaded_at")).alias("created_date"),
+            # The first-loaded version; ties take the earliest order date.
+            F.min(F.struct("_loaded_at", "created_date")).alias("first_version"),
         )
+        .withColumn("created_date", F.col("first_version.created_date"))
         .where(F.col("first_drop").isNotNull())
         .withColumn("delay_days", F.datediff("first_drop", "created_date"))
     )
