@@ -30,9 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     component, and null ends are left out.
     """
     shared_folder(links.sparkSession)
-    known = links.where("a is not null and b is not null")
+    known = links.where("a is not null and b is not null").distinct().checkpoint()
     nodes = known.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    stars = known.where("a <> b").distinct().checkpoint()
+    stars = known.where("a <> b")
     state = None
     while True:
         both = _both_ways(stars)
