@@ -36,7 +36,7 @@ FIRST_CHAR = 0x100
 #: A byte that UTF-8 never uses, to spell many pre-tokens at once.
 GAP = b"\xff"
 #: Pre-tokens a Python worker remembers before it starts afresh.
-MEMORY_ENTRIES = 400_000
+MEMORY_ENTRIES = 100_000
 #: Characters of text that are split before their new pre-tokens are worked out.
 GROUP_CHARS = 500_000
 
@@ -82,12 +82,11 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + _field(2, trainer) + _field(3, normalizer)
 
 
-class Codec:
-    """Encodes and decodes with one vocabulary, remembering pre-tokens it has met."""
+class Encoder:
+    """Encodes with one vocabulary, remembering pre-tokens it has met."""
 
     def __init__(self, rank_file: bytes):
-        self.tokens = parse_ranks(rank_file)
-        self.model = SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens))
+        self.model = SentencePieceProcessor(model_proto=sentencepiece_model(parse_ranks(rank_file)))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
 
@@ -106,9 +105,6 @@ class Codec:
             self.learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
-
 
 def in_groups(texts: list[str], most: int) -> Iterator[list[str]]:
     """Consecutive texts in lists of ``most`` characters or a single longer text."""
@@ -123,10 +119,16 @@ def in_groups(texts: list[str], most: int) -> Iterator[list[str]]:
         yield group
 
 
-@lru_cache(maxsize=2)
-def codec(rank_file: bytes) -> Codec:
-    """One codec per vocabulary and Python worker."""
-    return Codec(rank_file)
+@lru_cache(maxsize=1)
+def encoder(rank_file: bytes) -> Encoder:
+    """One encoder per vocabulary and Python worker."""
+    return Encoder(rank_file)
+
+
+@lru_cache(maxsize=1)
+def token_bytes(rank_file: bytes) -> list[bytes]:
+    """The inverse mapping, all that decoding needs."""
+    return parse_ranks(rank_file)
 
 
 def load_rank_file(path: str | None = None) -> bytes:
@@ -146,7 +148,7 @@ def encode_texts(frame: DataFrame, rank_file: bytes, text: str = "text") -> Data
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        own = codec(rank_file)
+        own = encoder(rank_file)
         groups = in_groups(texts.to_pylist(), GROUP_CHARS)
         return pa.array((ids for group in groups for ids in own.encode(group)), pa.binary())
 
@@ -162,8 +164,9 @@ def decode_ids(frame: DataFrame, rank_file: bytes, ids: str = "token_ids") -> Da
 
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        own = codec(rank_file)
-        return pa.array((own.decode(x.as_py()) for x in column), pa.binary())
+        of_id = token_bytes(rank_file).__getitem__
+        texts = (b"".join(map(of_id, memoryview(ids.as_py()).cast("I"))) for ids in column)
+        return pa.array(texts, pa.binary())
 
     known = F.coalesce(F.col(ids), F.lit(b""))
     return frame.withColumn("decoded", decode.asNondeterministic()(known))
