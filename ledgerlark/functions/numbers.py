@@ -35,8 +35,3 @@ def exact_ratio(numerator: Column, denominator: Column, places: int, result_type
 def cents(amount: Column) -> Column:
     """Money as a whole number of cents."""
     return (amount * 100).cast(WHOLE)
-
-
-def to_double(c: Column) -> Column:
-    """The nearest double to a decimal or integral value."""
-    return c.cast("double")

@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z: a dollar sign would also match before a final line break.
 # A decimal number: optional sign, digits, then optionally a point and digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An integer: optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Calendar date, yyyy-MM-dd.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The one timestamp form the ingest job reads: yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Forms the staging models read: a date, or a date and time split by a space
 # or a T, each optionally followed by Z.
-LENIENT_TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}:[0-9]{2}:[0-9]{2}))?Z?$"
+LENIENT_TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}:[0-9]{2}:[0-9]{2}))?Z?\z"
 # Drop paths look like raw/<feed>/dt=YYYY-MM-DD/<file>.csv.
 DROP_DATE_TEXT = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 

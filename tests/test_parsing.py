@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlark.functions import parse
 from ledgerlark.functions.numbers import exact_ratio
 from ledgerlark.functions.parse import (
     drop_date,
@@ -80,3 +81,9 @@ def test_exact_ratio_is_exact_for_large_counts(spark):
     n, d = 200_000_000_005 * 10 - 1, 2_000_000_000 * 10
     got = spark.createDataFrame([(n, d)], "n long, d long").select(exact_ratio(F.col("n"), F.col("d"), 2)).first()[0]
     assert got == 100.0
+
+
+def test_a_final_line_break_is_not_part_of_a_number_or_date(spark):
+    for pattern, text in ((parse.DECIMAL_TEXT, "12.50"), (parse.INTEGER_TEXT, "12"), (parse.DATE_TEXT, "2024-01-02")):
+        row = spark.range(1).select(F.lit(text).rlike(pattern), F.lit(text + "\n").rlike(pattern)).first()
+        assert tuple(row) == (True, False)

@@ -72,14 +72,6 @@ JOBS = {
     "order_status_latency": reports.order_status_latency_job,
 }
 
-# Items re-sent within one drop with the same load time and another quantity may
-# resolve to either version; these queries show line totals and can differ there.
-LINE_TIE_SENSITIVE = {
-    "order_item_totals", "fct_orders", "upsert_fct_orders", "check_future_dated", "check_completed_without_items",
-    "warn_amount_discrepancy", "check_negative_total", "check_negative_counts", "fct_order_errors",
-}
-
-
 def _folders():
     root = os.environ["TEST_DATA_DIR"]
     return [p for p in (os.path.join(root, "sf0.001"), os.path.join(root, "odd")) if os.path.isdir(p)]
@@ -90,6 +82,4 @@ def _folders():
 def test_matches_reference_sql(spark, name, folder):
     sql = oracle_queries()[name]
     problem = compare(JOBS[name](spark, folder), folder, sql)
-    if problem and name in LINE_TIE_SENSITIVE and "spark-only" in problem:
-        pytest.xfail(f"tied line versions: {problem[:200]}")
     assert problem is None, problem
