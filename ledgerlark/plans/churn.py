@@ -154,9 +154,8 @@ def churn_feature_backfill(
 
 
 def stored_snapshot_dates(table: StoredTable) -> set[dt.date]:
-    """Snapshot dates committed to a feature store, from its commit metadata."""
-    out = set()
-    for commit in table.log.commits():
-        if "snapshot" in commit.meta:
-            out.add(dt.date.fromisoformat(commit.meta["snapshot"]))
-    return out
+    """Snapshot dates a feature store holds, whichever job wrote them, and those stored without rows."""
+    held = {part for file in table.files() for part in file.split("/") if part.startswith("event_time=")}
+    held.discard("event_time=__HIVE_DEFAULT_PARTITION__")
+    noted = {commit.meta["snapshot"] for commit in table.log.commits() if "snapshot" in commit.meta}
+    return {dt.date.fromisoformat(day) for day in noted | {part.removeprefix("event_time=") for part in held}}

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlark.plans.tables import StoredTable
+from ledgerlark.plans.tables import CommitConflict, StoredTable
 
 DEFAULT_STAGED_AT = dt.datetime(2024, 7, 1, 6, 30, 0, tzinfo=dt.timezone.utc)
+# An upsert starts again this often when other writers commit before it.
+UPSERT_ATTEMPTS = 10
 # Staging layout: orders are partitioned by month, the other feeds are not.
 STAGING_PARTITIONS = {"orders": "created_month", "contractors": None, "order_items": None}
 
@@ -67,7 +69,8 @@ def upsert(
     Batch rows replace target rows with the same key; new keys are inserted;
     other rows stay. Only partitions holding a batch row or a replaced row
     are rewritten, so an order whose month changed moves, and a partition
-    left empty disappears. A batch with a repeated key is rejected before
+    left empty disappears. When another writer commits first, the batch is
+    merged again with what that one left. A batch with a repeated key is rejected before
     anything is written. Upserting the same batch twice equals doing it once.
 
     ``replaced_partitions`` may name the partitions that hold the target rows
@@ -87,38 +90,47 @@ def upsert(
         ).first()
         if stats["rows"] != stats["keys"] + min(stats["null_keys"], 1) or stats["null_keys"] > 1:
             raise DuplicateKeyError(f"batch repeats a value of {key}")
-        table = StoredTable(spark, location, partition_by=partition_by)
-        if not table.exists():
-            table.replace(batch)
-            return table.read() if read_back else None
-        if stats["rows"] == 0:
-            return table.read() if read_back else None
-        target = table.read()
-        batch_keys = batch.select(key).distinct()
-        # Partition values compare as their folder text; one per month or date.
-        if replaced_partitions is not None:
-            replaced_parts = [None if v is None else str(v) for v in replaced_partitions]
-        else:
-            replaced_parts = [
-                r[0]
-                for r in target.join(batch_keys, key, "left_semi")
-                .select(F.col(partition_by).cast("string"))
-                .distinct()
-                .collect()
-            ]
-        touched = set(replaced_parts) | set(stats["parts"])
-        if stats["null_part"]:
-            touched.add(None)
-        touched_list = list(touched)
-        kept = target.where(_in_partitions(partition_by, touched_list)).join(batch_keys, key, "left_anti")
-        new_content = kept.unionByName(batch.select(*target.columns))
-        # Stage the new partitions before committing; the commit swaps them in.
-        table.replace_partitions(new_content, touched_list)
-        return table.read() if read_back else None
+        parts = set(stats["parts"]) | ({None} if stats["null_part"] else set())
+        for attempt in range(UPSERT_ATTEMPTS):
+            try:
+                _merge_batch(spark, location, batch, key, partition_by, parts, replaced_partitions)
+                break
+            except CommitConflict:
+                if attempt == UPSERT_ATTEMPTS - 1:
+                    raise
+                replaced_partitions = None  # the other writer may have moved rows
+        return StoredTable(spark, location, partition_by=partition_by).read() if read_back else None
     finally:
         batch.unpersist()
 
 
+def _merge_batch(
+    spark: SparkSession,
+    location: str,
+    batch: DataFrame,
+    key: str,
+    partition_by: str,
+    batch_parts: set,
+    replaced_partitions: list | None,
+) -> None:
+    """Merge a checked batch into the table as it is now; a conflict means it has changed since."""
+    table = StoredTable(spark, location, partition_by=partition_by)
+    if not table.exists():
+        table.replace_partitions(batch, [])
+        return
+    if not batch_parts:
+        return
+    target = table.read()
+    batch_keys = batch.select(key).distinct()
+    if replaced_partitions is None:
+        # Partition values compare as their folder text; one per month or date.
+        replaced = target.join(batch_keys, key, "left_semi").select(F.col(partition_by).cast("string"))
+        replaced_partitions = [row[0] for row in replaced.distinct().collect()]
+    touched = list(batch_parts | {None if v is None else str(v) for v in replaced_partitions})
+    kept = target.where(_in_partitions(partition_by, touched)).join(batch_keys, key, "left_anti")
+    table.replace_partitions(kept.unionByName(batch.select(*target.columns)), touched)
+
+
 def _in_partitions(column: str, values: list):
     non_null = [v for v in values if v is not None]
     cond = F.col(column).isin(non_null) if non_null else F.lit(False)

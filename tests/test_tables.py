@@ -217,6 +217,36 @@ def test_racing_writers_cannot_share_a_commit(spark, scratch):
     assert [c.meta for c in CommitLog(spark, scratch).commits()] == [{"writer": 1}]
 
 
+def test_overlapping_upserts_keep_one_row_per_key(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def put(value):
+        batch = spark.createDataFrame([("O1", value, "m"), (f"N{value}", value, "m")], "order_id string, v int, created_month string")
+        sinks.upsert(spark, scratch, batch, read_back=False)
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(put, range(3)))
+    stored = StoredTable(spark, scratch, partition_by="created_month").read()
+    assert sorted(r.order_id for r in stored.collect()) == ["N0", "N1", "N2", "O1"]
+
+
+def test_a_draft_of_a_dead_run_is_no_commit(spark, scratch):
+    df = spark.createDataFrame([(1,)], "id int")
+    sinks.publish_table(spark, df, scratch)
+    with open(f"{scratch}/_commits/.00000001.json-dead", "w"):
+        pass
+    assert StoredTable(spark, scratch).read().count() == 1
+
+
+def test_stored_dates_include_those_of_other_jobs(spark, scratch):
+    from ledgerlark.plans.churn import stored_snapshot_dates
+
+    rows = spark.createDataFrame([("C1", "2024-01-31")], "record_id string, event_time string")
+    sinks.append_feature_snapshots(spark, rows, scratch)
+    found = stored_snapshot_dates(StoredTable(spark, scratch, partition_by="event_time"))
+    assert {day.isoformat() for day in found} == {"2024-01-31"}
+
+
 def test_materialize_as_view_or_table(spark, scratch):
     df = spark.createDataFrame([(1,), (2,)], "id int")
     assert sinks.materialize(spark, df, "ledgerlark_view_test", "view").count() == 2
