@@ -6,7 +6,8 @@ aggregate keeps, per ``record_id``, the row with the greatest
 In update mode each micro-batch emits only the contractors whose newest row
 changed, and ``foreachBatch`` upserts them into the online table, which is
 split into hash buckets of ``record_id`` so an upsert rewrites only the
-buckets it touches.
+buckets it touches. Rows older than the stored one are ignored, also when the
+stream starts again with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -44,6 +45,10 @@ def start_latest_features_stream(
     latest = newest_per_record(reader.parquet(source))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        stored = StoredTable(spark, online, partition_by=BUCKET)
+        if stored.exists():
+            known = stored.read().select("record_id", F.col("event_time").alias("_known"))
+            batch = batch.join(known, "record_id", "left").where("_known is null or event_time >= _known").drop("_known")
         rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int"))
         upsert(spark, online, rows, "record_id", BUCKET)
 

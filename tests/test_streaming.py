@@ -84,3 +84,13 @@ def test_fact_batch_replay_after_failure(spark, scratch, monkeypatch):
     assert [(r["order_id"], r["status"]) for r in rows] == [("O1", "completed")]
     seen = fact._seen_rows(spark, scratch, "order_feed").count()
     assert seen == 1
+
+
+def test_older_features_never_replace_stored_ones_after_a_new_checkpoint(spark, scratch):
+    schema = "record_id string, event_time string, orders int"
+    for run, row in enumerate([("C1", "2024-02-29", 2), ("C1", "2024-01-31", 1)]):
+        spark.createDataFrame([row], schema).write.parquet(f"{scratch}/in{run}")
+        start_latest_features_stream(
+            spark, f"{scratch}/in{run}", schema, f"{scratch}/online", f"{scratch}/checkpoint{run}"
+        ).awaitTermination()
+    assert [tuple(r) for r in read_online_features(spark, f"{scratch}/online").collect()] == [("C1", "2024-02-29", 2)]
