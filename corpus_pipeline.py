@@ -15,6 +15,10 @@ from ledgerlark.llm import bpe, decontaminate, lines, quality, simhash
 from ledgerlark.llm.tables import read_table
 from ledgerlark.session import new_run_folder
 
+#: Tells rows apart whose id is null or repeated: by the id, null last, then by the text. Rows
+#: that agree in both are copies. It follows from the row, so a task that runs again gives the same.
+ROW_KEY = "struct(doc_id is null as unnamed, doc_id, xxhash64(text) as a, xxhash64('again', text) as b)"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that the quality model accepts."""
@@ -25,21 +29,23 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, without the lines that earlier documents already have."""
-    cut = lines.drop_repeated_lines(docs)
+    cut = lines.drop_repeated_lines(docs.withColumn("_row", F.expr(ROW_KEY)), key="_row")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, most_bits=4)
-    kept = groups.select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.withColumn("_row", F.expr(ROW_KEY))
+    groups = simhash.near_duplicate_groups(rows, "_row", shingle_words=4, most_bits=4)
+    kept = groups.select(F.col("component_id").alias("_row")).distinct()
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that hold no benchmark passage."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, tables, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_row", F.expr(ROW_KEY))
+    leaks = decontaminate.find_leaks(rows, read_table(spark, tables, "benchmark"), "_row")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
