@@ -4,6 +4,7 @@ If a passage stands in a document with at most k edits, the two share at least
 (length - q + 1) - k * q character q-grams (the q-gram lemma), on diagonals no
 more than k apart. So shared q-grams are counted in overlapping diagonal bands,
 and a band with enough of them is verified by an alignment within the band.
+Passages shorter than a q-gram must stand in the text unedited, as whole words.
 """
 
 from __future__ import annotations
@@ -20,14 +21,17 @@ from pyspark.sql import functions as F
 from ledgerlark.llm.tables import read_table, text_or_empty
 
 Q = 8
-#: Edits allowed per character of a passage, and the shortest passage that is evidence of a leak.
-EDIT_SHARE, LEAST_CHARS = 0.1, 40
+#: Edits allowed per character of a passage.
+EDIT_SHARE = 0.1
 #: Characters of passages that travel to the tasks at once; a larger benchmark takes more passes.
 BLOCK_CHARS = 4_000_000
 #: Bits of a q-gram's hash that a first, coarse lookup uses.
 COARSE_BITS = 22
 
 FOUND = "array<struct<item:int,edits:int,start:int,end:int>>"
+#: First and last characters of scripts that put no spaces between words: Thai to Burmese, Khmer, and
+#: Chinese and Japanese.
+UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xA4CF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
 LEAKS = pa.list_(pa.struct([(name, pa.int32()) for name in ("item", "edits", "start", "end")]))
 
 
@@ -47,6 +51,19 @@ def gram_hashes(codes: np.ndarray) -> np.ndarray:
     return hashes * np.uint32(0x27D4EB2F)
 
 
+def joins_words(code: int) -> bool:
+    """Whether a character forms one word with a letter or digit beside it."""
+    return chr(code).isalnum() and not any(low <= code <= high for low, high in UNSPACED)
+
+
+def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` characters."""
+    hashes = np.zeros(max(0, len(codes) - length + 1), np.uint64)
+    for at in range(length if len(hashes) else 0):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[at : at + len(hashes)]
+    return hashes
+
+
 def exact_place(passage: np.ndarray, codes: np.ndarray, low: int, width: int) -> int:
     """Where a passage stands unedited on the given diagonals, or -1."""
     start = max(0, low)
@@ -81,7 +98,8 @@ class Passages:
 
     def __init__(self, texts: tuple[str, ...]):
         self.codes = [folded(text) for text in texts]
-        grams = [gram_hashes(codes) for codes in self.codes]
+        self.short = self.short_passages()
+        grams = [gram_hashes(codes) if len(codes) >= Q else codes[:0] for codes in self.codes]
         sizes = np.array([len(codes) for codes in self.codes])
         self.most_edits = np.minimum((sizes * EDIT_SHARE).astype(int), (sizes - Q) // Q)
         self.least_shared = sizes - Q + 1 - self.most_edits * Q
@@ -95,6 +113,30 @@ class Passages:
         self.coarse = np.zeros(1 << COARSE_BITS, bool)
         self.coarse[self.known >> np.uint32(32 - COARSE_BITS)] = True
 
+    def short_passages(self) -> dict[int, tuple[np.ndarray, dict[int, list[int]]]]:
+        """By length, the sorted hashes of passages shorter than a q-gram, and the items of each hash."""
+        short: dict[int, dict[int, list[int]]] = {}
+        for item, codes in enumerate(self.codes):
+            if len(codes) < Q:
+                name = int(run_hashes(codes, len(codes))[0])
+                short.setdefault(len(codes), {}).setdefault(name, []).append(item)
+        return {length: (np.array(sorted(items), np.uint64), items) for length, items in short.items()}
+
+    def whole_words(self, codes: np.ndarray) -> dict[int, tuple[int, int]]:
+        """(0, end) by item of the short passages that stand in a text as whole words, at their first place."""
+        found: dict[int, tuple[int, int]] = {}
+        for length, (known, items) in self.short.items():
+            hashes = run_hashes(codes, length)
+            near = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)]
+            for at in np.flatnonzero(near == hashes).tolist():
+                end = at + length
+                if any(joins_words(codes[n - 1]) and joins_words(codes[n]) for n in (at, end) if 0 < n < len(codes)):
+                    continue
+                for item in items[int(hashes[at])]:
+                    if item not in found and np.array_equal(self.codes[item], codes[at:end]):
+                        found[item] = (0, end)
+        return found
+
     def bands(self, codes: np.ndarray) -> list[tuple[int, int]]:
         """(item, band) with enough shared q-grams. Band b covers steps b and b + 1 of diagonals."""
         hashes = gram_hashes(codes)
@@ -121,10 +163,8 @@ class Passages:
     def search(self, text: str) -> list[dict[str, int]]:
         """The passages in a text, each with its best place."""
         codes = folded(text)
-        if len(codes) < Q:
-            return []
-        best: dict[int, tuple[int, int]] = {}
-        for item, band in self.bands(codes):
+        best = self.whole_words(codes)
+        for item, band in self.bands(codes) if len(codes) >= Q and len(self.known) else ():
             step = int(self.step[item])
             passage, diagonals = self.codes[item], (band * step, 2 * step)
             if best.get(item, (1, 0))[0] == 0:
@@ -164,10 +204,8 @@ def searcher(texts: Broadcast) -> Callable[[str], Column]:
 
 
 def benchmark_blocks(benchmark: DataFrame) -> list[DataFrame]:
-    """The passages long enough to search for, in blocks of bounded size."""
-    items = benchmark.select("item_id", F.trim(text_or_empty("text")).alias("text")).where(
-        F.length("text") >= LEAST_CHARS
-    )
+    """The passages that are not blank, in blocks of bounded size."""
+    items = benchmark.select("item_id", F.trim(text_or_empty("text")).alias("text")).where(F.col("text").rlike(r"\S"))
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n_blocks = -(-chars // BLOCK_CHARS)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, n_blocks)))
@@ -179,8 +217,8 @@ def find_leaks(frame: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> D
 
     A passage counts when at most a tenth of its characters were edited; each
     one is reported once per row, at its best place. Case and kind of white
-    space don't matter. Passages under 40 characters are too common to tell a
-    leak and are not searched for. Null texts, on either side, hold nothing; an
+    space don't matter. Passages under eight characters count as whole words only,
+    wherever the script has spaces between words. Null texts, on either side, hold nothing; an
     empty benchmark finds nothing. Repeated rows are reported alike.
     """
     texts = frame.select(key, text_or_empty("text").alias("text"))

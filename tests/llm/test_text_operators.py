@@ -58,6 +58,17 @@ def test_benchmark_passages_with_edits(spark):
     assert decontaminate.find_leaks(frame, benchmark.where("item_id = 9")).count() == 0
 
 
+def test_short_benchmark_passages(spark):
+    items = ["Why is the sky blue?", "水はなぜ青いのですか。", "天空为什么是蓝色", "光是什么", "Why me?", "ton", "2+2"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    values = ["so: why is the sky  blue?", "問い水はなぜ青いのですか。", "请问天空为什么是蓝色呢", "请问光是什么呢", "WHY ME? A ton.", "tons, 12+2, wonton", "2+2", ""]
+    found = decontaminate.find_leaks(texts(spark, values), benchmark).collect()
+    places = {(r.doc_id, r.item_id): (r.edits, r.start_char, r.end_char) for r in found}
+    assert set(places) == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (4, 5), (6, 6)}
+    assert places[0, 0][0] == 1 and places[3, 3] == (0, 2, 6) and places[4, 5] == (0, 10, 13)
+    assert {r.doc_id for r in decontaminate.find_leaks(texts(spark, values), benchmark.where("item_id = 5")).collect()} == {4}
+
+
 def test_alignment_agrees_with_a_full_table():
     random = np.random.default_rng(1)
     for _ in range(30):
