@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from string import punctuation
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +35,12 @@ KINDS = ("assign", "access", "hex", "tagged")
 #: Lines that the tagger learns from, half of them with secrets, and words around a secret.
 SAMPLE_LINES, WINDOW = 4000, 24
 OUTSIDE, BEGIN, INSIDE = range(3)
-WORD, DIGIT = re.compile(r"\S+"), re.compile("[0-9]")
-#: Words that can be part of a secret have a digit and at least this many characters.
-LEAST_LENGTH = 8
-ONLY_OUTSIDE = np.array([0.0, -np.inf, -np.inf])
-
-
-def is_candidate(word: str) -> bool:
-    """Whether the tagger may tag a word as secret at all."""
-    return len(word) >= LEAST_LENGTH and DIGIT.search(word) is not None
+WORD = re.compile(r"\S+")
+#: Distinct words whose weights a task remembers.
+MOST_WORDS = 200_000
+#: Stand-ins for ASCII letters and digits that look alike to the features. They are rare characters,
+#: so that no word made of them is one that the tagger knows.
+LOOK_ALIKES = str.maketrans(ascii_lowercase + ascii_uppercase + digits, "ɋ" * 26 + "Ɋ" * 26 + "٠" * 10)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -77,17 +74,28 @@ def plain(word: str) -> str:
     return word.lower().strip(punctuation)[:12]
 
 
-def context_features(words: list[str], at: int, of_line: str) -> list[str]:
-    """What stands next to a word, and what its line looks like."""
-    before = words[at - 1] if at else ""
-    after = words[at + 1] if at + 1 < len(words) else ""
-    return [
-        f"before {plain(before)}",
-        f"sign before {before[-1:] in ('=', ':')}",
-        f"two before {plain(words[at - 2]) if at > 1 else ''}",
-        f"sign after {after[:1] in ('=', ':')}",
-        of_line,
-    ]
+def before_features(word: str) -> list[str]:
+    """What a word says of the one after it."""
+    return [f"before {plain(word)}", f"sign before {word[-1:] in ('=', ':')}"]
+
+
+def two_before_features(word: str) -> list[str]:
+    return [f"two before {plain(word)}"]
+
+
+def after_features(word: str) -> list[str]:
+    """What a word says of the one before it."""
+    return [f"sign after {word[:1] in ('=', ':')}"]
+
+
+#: Features of a word by where the word stands that they come from: places from the judged one.
+FEATURES = {0: shape_features, -1: before_features, -2: two_before_features, 1: after_features}
+
+
+def word_features(words: list[str], at: int, of_line: str) -> list[str]:
+    """What a word looks like, what stands next to it, and what its line looks like."""
+    near = ((words[at + step] if 0 <= at + step < len(words) else "", made) for step, made in FEATURES.items())
+    return [feature for word, made in near for feature in made(word)] + [of_line]
 
 
 def line_feature(line: str) -> str:
@@ -98,47 +106,95 @@ def line_feature(line: str) -> str:
 
 @dataclass
 class Tagger:
-    """Weights of a linear-chain conditional random field with three tags."""
+    """Weights of a linear-chain conditional random field with three tags.
+
+    Every word of every line is scored. A word adds the same weights to itself
+    and its neighbours wherever it stands, so these are summed once per distinct
+    word, and the words of a line are scored together.
+    """
 
     weights: dict[str, np.ndarray]
     moves: np.ndarray
 
-    def emission(self, features: list[str]) -> np.ndarray:
+    def __post_init__(self) -> None:
+        self.number: dict[str, int] = {}
+        self.n_known = 0
+        self.words = {name.split("before ", 1)[1] for name in self.weights if name.startswith(("before ", "two before "))}
+        self.known = np.zeros((1024, len(FEATURES), 3))
+        #: The most that the moves around one word can add to a path that leaves OUTSIDE there.
+        self.most_gain = 2 * max(0.0, float((self.moves - self.moves[OUTSIDE, OUTSIDE]).max()))
+
+    def total(self, features: list[str]) -> np.ndarray:
         return sum((self.weights[f] for f in features if f in self.weights), np.zeros(3))
 
-    def tag(self, line: str, words: list[str]) -> list[int]:
+    def learn_word(self, word: str) -> int:
+        """Remember what a word adds to the scores of itself and its neighbours."""
+        like = word if plain(word) in self.words else word.translate(LOOK_ALIKES)
+        if (at := self.number.get(like)) is None:
+            at = self.number[like] = self.n_known
+            self.n_known += 1
+            if at == len(self.known):
+                self.known = np.concatenate([self.known, np.zeros_like(self.known)])
+            self.known[at] = [self.total(made(like)) for made in FEATURES.values()]
+        self.number[word] = at
+        return at
+
+    def scores(self, lines: list[tuple[str, list[str]]]) -> np.ndarray:
+        """The score of each tag for all words of (line, words), one after the other."""
+        if len(self.number) > MOST_WORDS:
+            self.number, self.n_known = {}, 0
+        number, learn = self.number, self.learn_word
+        # Two empty words between lines stand for the missing neighbours.
+        padded = ["", ""]
+        for _, words in lines:
+            padded += words
+            padded += ("", "")
+        ids = np.array([number[w] if w in number else learn(w) for w in padded])
+        sizes = np.array([len(words) for _, words in lines])
+        at = np.arange(sizes.sum()) + 2 * np.repeat(np.arange(1, len(lines) + 1), sizes)
+        of_line = np.array([self.weights.get(line_feature(line), np.zeros(3)) for line, _ in lines])
+        return sum(
+            (self.known[ids[at + step], n] for n, step in enumerate(FEATURES)), np.repeat(of_line, sizes, axis=0)
+        )
+
+    def path(self, scores: np.ndarray) -> list[int]:
         """The likeliest tags of a line's words (Viterbi)."""
-        of_line, score, back = line_feature(line), np.array([0.0, 0.0, -np.inf]), []
-        for at, word in enumerate(words):
-            emission = ONLY_OUTSIDE
-            if is_candidate(word):
-                emission = self.emission(shape_features(word) + context_features(words, at, of_line))
-            if at:
-                paths = score[:, None] + self.moves
-                back.append(paths.argmax(axis=0))
-                score = paths.max(axis=0)
-            score = score + emission
+        score, back = np.array([0.0, 0.0, -np.inf]) + scores[0], []
+        for emission in scores[1:]:
+            paths = score[:, None] + self.moves
+            back.append(paths.argmax(axis=0))
+            score = paths.max(axis=0) + emission
         tags = [int(score.argmax())]
         for step in reversed(back):
             tags.append(int(step[tags[-1]]))
         return tags[::-1]
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """(start, end) of tagged secrets. Lines without a digit have none."""
-        start = 0
+        """(start, end) of tagged secrets."""
+        lines, starts, start = [], [], 0
         for line in text.split("\n"):
-            if DIGIT.search(line):
-                matches = list(WORD.finditer(line))
-                words = [m[0] for m in matches]
-                first = None
-                tags = [*self.tag(line, words), OUTSIDE]
-                for at, tag in enumerate(tags):
-                    if tag != INSIDE and first is not None:
-                        yield start + matches[first].start(), start + matches[at - 1].end()
-                        first = None
-                    if tag == BEGIN:
-                        first = at
+            if words := line.split():
+                lines.append((line, words))
+                starts.append(start)
             start += len(line) + 1
+        if not lines:
+            return
+        scores = self.scores(lines)
+        # Where no word's gain outweighs the moves around it, all words are outside.
+        gains = scores[:, BEGIN:].max(axis=1) - scores[:, OUTSIDE] + self.most_gain > 0
+        ends = np.cumsum([len(words) for _, words in lines])
+        for n in np.unique(np.searchsorted(ends, np.flatnonzero(gains), side="right")).tolist():
+            line, words = lines[n]
+            tags = [*self.path(scores[ends[n] - len(words) : ends[n]]), OUTSIDE]
+            if not any(tags):
+                continue
+            matches, first = list(WORD.finditer(line)), None
+            for at, tag in enumerate(tags):
+                if tag != INSIDE and first is not None:
+                    yield starts[n] + matches[first].start(), starts[n] + matches[at - 1].end()
+                    first = None
+                if tag == BEGIN:
+                    first = at
 
 
 def training_tags(line: str) -> tuple[list[str], list[int]]:
@@ -147,8 +203,6 @@ def training_tags(line: str) -> tuple[list[str], list[int]]:
     words, tags, last = [], [], None
     for m in WORD.finditer(line):
         cover = next((s for s in spans if s[0] < m.end() and s[2] > m.start()), None)
-        if not is_candidate(m[0]):
-            cover = None
         words.append(m[0])
         tags.append(OUTSIDE if cover is None else INSIDE if cover == last else BEGIN)
         last = cover
@@ -160,28 +214,23 @@ def fit_tagger(lines: list[str], rounds: int = 60, penalty: float = 2e-4) -> Tag
     sequences = []
     for line in lines:
         words, tags = training_tags(line)
-        secret = next((at for at, tag in enumerate(tags) if tag), len(words) // 2)
+        # Without a secret, the longest word says most of what is none: addresses, links, names.
+        longest = max(range(len(words)), key=lambda at: len(words[at]), default=0)
+        secret = next((at for at, tag in enumerate(tags) if tag), longest)
         low = max(0, secret - WINDOW // 2)
         of_line = line_feature(line)
-        rows = [
-            (
-                shape_features(words[at]) + context_features(words, at, of_line) if is_candidate(words[at]) else [],
-                tags[at],
-            )
-            for at in range(low, min(len(words), low + WINDOW))
-        ]
+        rows = [(word_features(words, at, of_line), tags[at]) for at in range(low, min(len(words), low + WINDOW))]
         if rows:
             sequences.append(rows)
     seen = Counter(f for rows in sequences for features, _ in rows for f in features)
     number = {name: at + 1 for at, name in enumerate(sorted(f for f, n in seen.items() if n >= 5))}
-    n_features = len(shape_features("")) + len(context_features([""], 0, ""))
+    n_features = len(word_features([""], 0, ""))
     used = np.zeros((len(sequences), WINDOW, n_features), np.int64)
     truth = np.zeros((len(sequences), WINDOW), np.int64)
-    real, free = np.zeros((2, len(sequences), WINDOW), bool)
+    real = np.zeros((len(sequences), WINDOW), bool)
     for s, rows in enumerate(sequences):
         for at, (features, tag) in enumerate(rows):
             used[s, at, : len(features)] = [number.get(f, 0) for f in features]
-            free[s, at] = bool(features)
             truth[s, at], real[s, at] = tag, True
 
     weights, moves = np.zeros((len(number) + 1, 3)), np.zeros((3, 3))
@@ -190,7 +239,7 @@ def fit_tagger(lines: list[str], rounds: int = 60, penalty: float = 2e-4) -> Tag
     memory = [np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)]
     both = real[:, 1:, None, None] & real[:, :-1, None, None]
     for _ in range(rounds):
-        slopes = _likelihood_slopes(weights, moves + forbidden, used, truth, real, free, both)
+        slopes = _likelihood_slopes(weights, moves + forbidden, used, truth, real, both)
         for value, slope, squares, step in zip((weights, moves), slopes, memory, (0.5, 0.5), strict=True):
             slope -= penalty * value
             squares += slope**2
@@ -199,10 +248,10 @@ def fit_tagger(lines: list[str], rounds: int = 60, penalty: float = 2e-4) -> Tag
     return Tagger({name: weights[at] for name, at in number.items()}, moves + forbidden)
 
 
-def _likelihood_slopes(weights, moves, used, truth, real, free, both) -> tuple[np.ndarray, np.ndarray]:
+def _likelihood_slopes(weights, moves, used, truth, real, both) -> tuple[np.ndarray, np.ndarray]:
     """Slopes of the mean log-likelihood by the weights and the moves (forward-backward)."""
     n, length = truth.shape
-    emission = np.where(free[:, :, None], weights[used].sum(axis=2), np.where(real[:, :, None], ONLY_OUTSIDE, 0.0))
+    emission = np.where(real[:, :, None], weights[used].sum(axis=2), 0.0)
     start = np.array([0.0, 0.0, -np.inf])
     step = np.where(real[:, 1:, None, None], moves, np.where(np.eye(3, dtype=bool), 0.0, -np.inf))
     forward, backward = np.empty((n, length, 3)), np.zeros((n, length, 3))
@@ -215,7 +264,7 @@ def _likelihood_slopes(weights, moves, used, truth, real, free, both) -> tuple[n
             paths = step[:, at] + (emission[:, at + 1] + backward[:, at + 1])[:, None, :]
             backward[:, at] = np.logaddexp.reduce(paths, axis=2)
     total = np.logaddexp.reduce(forward[:, -1], axis=1)[:, None, None]
-    surplus = (np.eye(3)[truth] - np.exp(forward + backward - total)) * free[:, :, None]
+    surplus = (np.eye(3)[truth] - np.exp(forward + backward - total)) * real[:, :, None]
     by_weight = np.zeros_like(weights)
     for column in range(used.shape[2]):
         np.add.at(by_weight, used[:, :, column].ravel(), surplus.reshape(-1, 3))
@@ -229,14 +278,14 @@ def _likelihood_slopes(weights, moves, used, truth, real, free, both) -> tuple[n
 def learn_tagger(frame: DataFrame, text: str = "text") -> Tagger:
     """A tagger from at most SAMPLE_LINES lines of a corpus, chosen by hash.
 
-    Half of them hold something that the patterns could match, the others have
-    digits but no such thing: addresses, dates, numbers. Without any line the tagger tags nothing.
+    Half of them hold something that the patterns could match, the others
+    do not. Without any line the tagger tags nothing.
     """
     lines = frame.select(F.explode(F.split(text_or_empty(text), "\n")).alias("line")).where("line <> ''")
     likely = F.col("line").rlike(r"(?i)(passw|secret|token|api_?key)\w*[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
     sample = [
         lines.where(condition).orderBy(F.xxhash64("line"), "line").limit(SAMPLE_LINES // 2)
-        for condition in (likely, ~likely & F.col("line").rlike("[0-9]"))
+        for condition in (likely, ~likely)
     ]
     return fit_tagger([row.line for part in sample for row in part.collect()])
 

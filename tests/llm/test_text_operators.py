@@ -90,6 +90,9 @@ def test_secret_patterns_and_tagger(spark):
     tagger = secret_scan.fit_tagger(LINES + plain_lines)
     held_out = "new password=0123abcd4567ef was set\ncall 555-0199 before 7 May 2024"
     assert [held_out[a:b] for a, b in tagger.spans(held_out)] == ["password=0123abcd4567ef"]
+    wordy = [line.translate(str.maketrans("0123456789", "GHIJKLMNOP")) for line in LINES]
+    held_out = "call us\nthe DB_PWD=CorrectHorseBattery was set"
+    assert [held_out[a:b] for a, b in secret_scan.fit_tagger(wordy + plain_lines).spans(held_out)] == [held_out[12:38]]
     values = [None, "", "token=abc", "é API_KEY: 'abcdef' x", "AKIA" + "Z9" * 8, "AKIA1", "secret=" + "0a" * 12]
     rows = secret_scan.find_secrets(texts(spark, values), tagger).collect()
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in rows}
