@@ -16,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.llm.tables import read_table, text_or_empty
@@ -275,19 +275,31 @@ def _likelihood_slopes(weights, moves, used, truth, real, both) -> tuple[np.ndar
     return by_weight / n, ((true_pairs - pairs) * both).sum(axis=(0, 1)) / n
 
 
+def distinct_sample(lines: DataFrame, conditions: list[Column], size: int) -> list[str]:
+    """At most ``size`` distinct lines that meet each condition, chosen by hash.
+
+    Counts of the distinct lines give a range of hashes that holds about twice
+    as many as wanted, so only few lines are shuffled to drop copies.
+    """
+    counts = lines.agg(*(F.approx_count_distinct(F.when(c, F.col("line"))) for c in conditions)).first()
+    sample = []
+    for condition, count in zip(conditions, counts, strict=True):
+        share = min(1.0, (2 * size + 100) / max(1, count))
+        last = min(2**63 - 1, int(share * 2**64) - 2**63)
+        near = lines.where(F.xxhash64("line") <= F.lit(last)).where(condition).distinct()
+        sample += [row.line for row in near.orderBy(F.xxhash64("line"), "line").limit(size).collect()]
+    return sample
+
+
 def learn_tagger(frame: DataFrame, text: str = "text") -> Tagger:
-    """A tagger from at most SAMPLE_LINES lines of a corpus, chosen by hash.
+    """A tagger from at most SAMPLE_LINES distinct lines of a corpus, chosen by hash.
 
-    Half of them hold something that the patterns could match, the others
-    do not. Without any line the tagger tags nothing.
+    Half of them hold something that the patterns could match, the others do
+    not. Without any line the tagger tags nothing.
     """
     lines = frame.select(F.explode(F.split(text_or_empty(text), "\n")).alias("line")).where("line <> ''")
     likely = F.col("line").rlike(r"(?i)(passw|secret|token|api_?key)\w*[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    sample = [
-        lines.where(condition).orderBy(F.xxhash64("line"), "line").limit(SAMPLE_LINES // 2)
-        for condition in (likely, ~likely)
-    ]
-    return fit_tagger([row.line for part in sample for row in part.collect()])
+    return fit_tagger(distinct_sample(lines, [likely, ~likely], SAMPLE_LINES // 2))
 
 
 def find_secrets(frame: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:

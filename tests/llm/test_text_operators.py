@@ -102,6 +102,14 @@ def test_secret_patterns_and_tagger(spark):
     assert spans[6] == [("assign", 0, 31), ("hex", 7, 31)]
 
 
+def test_the_tagger_learns_from_each_line_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(secret_scan, "fit_tagger", seen.extend)
+    plain_lines = [f"plain line {n}" for n in range(50)]
+    secret_scan.learn_tagger(texts(spark, ["\n".join(LINES[:20] * 300), "\n".join(["a copied line"] * 3000 + plain_lines), None]))
+    assert sorted(seen) == sorted([*LINES[:20], "a copied line", *plain_lines])
+
+
 def test_quality_is_learned_from_labels(spark):
     words = "the old house stood by a quiet river and nobody came there for many years".split()
     random = np.random.default_rng(3)
