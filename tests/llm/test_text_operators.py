@@ -138,6 +138,16 @@ def test_page_text(spark):
     assert found == {1: "A & B\nOne two three\nFour", 2: "", 3: "", **{n: f"Story {n}" for n in range(4, 9)}}
 
 
+def test_names_of_elements_do_not_hide_an_article():
+    page = (
+        '<div class="overlay">Close<main class="content has-sidebar search"><h2 id="search">Search</h2>'
+        '<section id="related-work"><p>Earlier work</p></section><div class="widget"><article>Inner</article></div>'
+        '<div class="wide ad">Buy</div><div id="comments"><article class="comment">nice</article></div></main></div>'
+    )
+    assert pages.page_lines(page) == ["Search", "Earlier work", "Inner"]
+    assert pages.page_lines('<div class="site_footer">f</div><div id="search-algorithms">Sorting</div>') == ["Sorting"]
+
+
 def test_digest_of_no_spans_is_that_of_an_empty_text(spark, tables_root):
     row = secret_scan.document_secrets(spark, f"{tables_root}/sf0.001").where("spans = ''").first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
