@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark.operators import features as fe
 from ledgerlark.plans.sinks import append_feature_snapshots
-from ledgerlark.plans.tables import StoredTable
+from ledgerlark.plans.tables import NULL_PARTITION, StoredTable
 from ledgerlark.plans.warehouse import Warehouse
 from ledgerlark.session import new_run_folder
 from ledgerlark.sources.raw import RawTables
@@ -143,10 +143,12 @@ def churn_feature_backfill(
         if stop_after is not None and done >= stop_after:
             break
         rows = fe.churn_features(dim, fct, [day], days=days)
+        stored.add(day)
+        notes = {"snapshots": sorted(map(str, stored))}
         if table.exists():
-            table.replace_partitions(rows, [day], meta={"snapshot": day.isoformat()})
+            table.replace_partitions(rows, [day], notes)
         else:
-            table.replace(rows, meta={"snapshot": day.isoformat()})
+            table.replace(rows, notes)
         done += 1
     days.unpersist()
     dim.unpersist()
@@ -155,7 +157,5 @@ def churn_feature_backfill(
 
 def stored_snapshot_dates(table: StoredTable) -> set[dt.date]:
     """Snapshot dates a feature store holds, whichever job wrote them, and those stored without rows."""
-    held = {part for file in table.files() for part in file.split("/") if part.startswith("event_time=")}
-    held.discard("event_time=__HIVE_DEFAULT_PARTITION__")
-    noted = {commit.meta["snapshot"] for commit in table.log.commits() if "snapshot" in commit.meta}
-    return {dt.date.fromisoformat(day) for day in noted | {part.removeprefix("event_time=") for part in held}}
+    held = {folder.rpartition("event_time=")[2] for folder in table.folders()} - {NULL_PARTITION}
+    return {dt.date.fromisoformat(day) for day in held | set(table.store.version.notes.get("snapshots", []))}

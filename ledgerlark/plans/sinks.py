@@ -63,6 +63,7 @@ def upsert(
     partition_by: str = "created_month",
     replaced_partitions: list | None = None,
     read_back: bool = True,
+    notes: dict | None = None,
 ) -> DataFrame | None:
     """Merge ``batch`` into a stored table by ``key`` and read the table back.
 
@@ -75,7 +76,8 @@ def upsert(
 
     ``replaced_partitions`` may name the partitions that hold the target rows
     being replaced, when the caller knows them; the target is then not
-    scanned to find them. With ``read_back=False`` nothing is returned.
+    scanned to find them. ``notes`` are stored with the merged rows. With
+    ``read_back=False`` nothing is returned.
     """
     batch = batch.persist()
     try:
@@ -93,7 +95,7 @@ def upsert(
         parts = set(stats["parts"]) | ({None} if stats["null_part"] else set())
         for attempt in range(UPSERT_ATTEMPTS):
             try:
-                _merge_batch(spark, location, batch, key, partition_by, parts, replaced_partitions)
+                _merge_batch(spark, location, batch, key, partition_by, parts, replaced_partitions, notes)
                 break
             except CommitConflict:
                 if attempt == UPSERT_ATTEMPTS - 1:
@@ -112,13 +114,14 @@ def _merge_batch(
     partition_by: str,
     batch_parts: set,
     replaced_partitions: list | None,
+    notes: dict | None,
 ) -> None:
     """Merge a checked batch into the table as it is now; a conflict means it has changed since."""
     table = StoredTable(spark, location, partition_by=partition_by)
     if not table.exists():
-        table.replace_partitions(batch, [])
+        table.replace_partitions(batch, [], notes)
         return
-    if not batch_parts:
+    if not batch_parts and not notes:
         return
     target = table.read()
     batch_keys = batch.select(key).distinct()
@@ -128,7 +131,7 @@ def _merge_batch(
         replaced_partitions = [row[0] for row in replaced.distinct().collect()]
     touched = list(batch_parts | {None if v is None else str(v) for v in replaced_partitions})
     kept = target.where(_in_partitions(partition_by, touched)).join(batch_keys, key, "left_anti")
-    table.replace_partitions(kept.unionByName(batch.select(*target.columns)), touched)
+    table.replace_partitions(kept.unionByName(batch.select(*target.columns)), touched, notes)
 
 
 def _in_partitions(column: str, values: list):

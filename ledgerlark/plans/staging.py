@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlark.functions.parse import DECIMAL_TEXT, INTEGER_TEXT, drop_date, iso_date, timestamp_strict, trim_spaces
 from ledgerlark.operators import cleaning
 from ledgerlark.plans.sinks import STAGING_PARTITIONS, DEFAULT_STAGED_AT, stamp_load_time, write_staging
-from ledgerlark.plans.tables import Commit, CommitLog, StoredTable
+from ledgerlark.plans.tables import Store, StoredTable
 from ledgerlark.session import new_run_folder, use_utc
 from ledgerlark.sources.raw import FEED_COLUMNS, RawTables, read_raw_feed
 
@@ -108,12 +108,12 @@ def cleaning_divergence(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Write the raw order rows that staging cleaning drops to a quarantine
-    table, with the rule that dropped each, and read it back."""
+    table, with the rule that dropped each, and read it back. A rerun replaces it."""
     use_utc(spark)
     location = quarantine or new_run_folder(spark, "quarantine")
     rejects = cleaning.staging_rejects(RawTables(spark, folder).order_feed)
     table = StoredTable(spark, location, "order_rejects")
-    table.append(rejects)
+    table.replace(rejects)
     return table.read()
 
 
@@ -127,15 +127,6 @@ def write_staged_orders(spark: SparkSession, folder: str, staging: str | None =
 # ------------------------------------------------------------- ingest job
 
 
-def committed_drops(log: CommitLog) -> dict[str, set[str]]:
-    """Drops (source files) each feed has committed so far."""
-    done: dict[str, set[str]] = {feed: set() for feed in INGEST_FEEDS}
-    for commit in log.commits():
-        for feed, drops in commit.meta.get("drops", {}).items():
-            done.setdefault(feed, set()).update(drops)
-    return done
-
-
 def staging_ingest(
     spark: SparkSession,
     raw_feeds: dict[str, DataFrame],
@@ -146,43 +137,40 @@ def staging_ingest(
     """Clean and stage every drop no earlier run has committed; returns rows read and written per feed.
 
     ``raw_feeds`` maps the raw table names to their DataFrames. New drops are
-    found with an anti-join against the committed drop list (one row per
-    drop, so it is broadcast). Each feed's rows are written as unpublished
-    files; then a single commit publishes all three feeds' files together
-    with the drops they came from. A run that stops before that commit leaves
+    found with an anti-join against the list of drops staged before. Each
+    feed's rows are written to folders that no reader sees yet; then one new
+    version publishes those of all three feeds together with the drops they
+    came from. It is refused if another run has staged anything meanwhile. A run that stops before that commit leaves
     nothing visible, so its restart stages each drop exactly once. A run
     without new drops writes nothing.
     """
     use_utc(spark)
-    log = CommitLog(spark, staging_root)
-    done = committed_drops(log)
-    added: dict[str, list[str]] = {}
+    store = Store(spark, staging_root)
+    done = store.version.notes.get("drops", {})
     schemas: dict[str, str] = {}
+    folders: dict[str, list[str]] = {}
     drops: dict[str, list[str]] = {}
     counts: list[tuple[str, int, int]] = []
     for feed, (raw_name, clean) in INGEST_FEEDS.items():
         raw = raw_feeds[raw_name]
-        known = spark.createDataFrame([(d,) for d in sorted(done.get(feed, ()))], "source_file string")
-        fresh = raw.join(F.broadcast(known), "source_file", "left_anti").select(*raw.columns)
+        known = spark.createDataFrame([(d,) for d in done.get(feed, ())], "source_file string")
+        fresh = raw.join(known, "source_file", "left_anti").select(*raw.columns)
         # Rows per new drop: reads only the source_file column; one row per drop.
         per_drop = {r[0]: r[1] for r in fresh.groupBy("source_file").count().collect()}
-        rows_read = sum(per_drop.values())
-        if rows_read == 0:
-            counts.append((feed, 0, 0))
-            continue
-        table = StoredTable(spark, staging_root, feed, STAGING_PARTITIONS[feed])
-        files = log.stage(feed, clean(fresh, now), table.partition_by)
-        # Row counts of the written files come from their Parquet footers.
-        rows_written = spark.read.parquet(*files).count() if files else 0
-        root = log.root
-        added[feed] = [f.split(root.split(":", 1)[-1] + "/", 1)[-1] for f in files]
-        schemas[feed] = clean(fresh, now).schema.json()
-        drops[feed] = sorted(d for d in per_drop if d is not None)
-        counts.append((feed, int(rows_read), int(rows_written)))
+        rows_written = 0
+        if per_drop:
+            table = StoredTable(spark, staging_root, feed, STAGING_PARTITIONS[feed])
+            cleaned = clean(fresh, now)
+            written = store.write(feed, cleaned, table.partition_by)
+            rows_written = table.read_folders(written, cleaned.schema).count()
+            folders[feed] = table.folders() + written
+            schemas[feed] = table.merged_schema(cleaned)
+            drops[feed] = sorted({*done.get(feed, ()), *per_drop} - {None})
+        counts.append((feed, sum(per_drop.values()), rows_written))
     if fail_before_commit:
         raise RuntimeError("ingest stopped before its commit")
     if drops:
-        log.commit(Commit(added, {}, schemas, {"drops": drops, "staged_at": now.isoformat()}))
+        store.publish(schemas, folders, {"drops": done | drops, "staged_at": now.isoformat()})
     return spark.createDataFrame(counts, "feed string, rows_read bigint, rows_written bigint")
 
 

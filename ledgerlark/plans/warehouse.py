@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlark.functions.parse import drop_date, trim_spaces
 from ledgerlark.operators import cleaning, marts
 from ledgerlark.plans.sinks import publish_table, upsert
-from ledgerlark.plans.tables import Commit, StoredTable
+from ledgerlark.plans.tables import StoredTable
 from ledgerlark.session import new_run_folder, use_utc
 from ledgerlark.sources.raw import RawTables
 
@@ -171,14 +171,6 @@ def upsert_fct_orders_demo(spark: SparkSession, folder: str, cutoff: dt.datetime
 # ----------------------------------------------------------- nightly build
 
 
-def processed_drops(table: StoredTable) -> set[str]:
-    """Drops the stored fact has already absorbed, from its commit metadata."""
-    done: set[str] = set()
-    for commit in table.log.commits():
-        done.update(commit.meta.get("drops", []))
-    return done
-
-
 def _all_drops(w: Warehouse) -> DataFrame:
     return (
         w.feed("order_feed").select("source_file")
@@ -197,8 +189,8 @@ def warehouse_model_build(
     """Nightly build: staging, the fact by upsert, then the dimension and the mart.
 
     The first run stores the whole fact. Later runs upsert only orders with a
-    header or line in drops the fact has not absorbed yet (tracked in the
-    fact's commit metadata). The dimension is built from the stored fact and
+    header or line in drops the fact has not absorbed yet (noted in the
+    fact's store). The dimension is built from the stored fact and
     replaced; the mart from both, replaced. Returns the stored mart.
     """
     w = Warehouse(spark, folder, as_of, feeds)
@@ -206,14 +198,14 @@ def warehouse_model_build(
     # Drop paths: one per feed and day, small by construction.
     all_drops = {r[0] for r in _all_drops(w).collect()}
     if not fact.exists():
-        fact.replace(w.fct_orders, meta={"drops": sorted(all_drops)})
+        fact.replace(w.fct_orders, {"drops": sorted(all_drops)})
     else:
-        new = sorted(all_drops - processed_drops(fact))
+        new = sorted(all_drops - set(fact.store.version.notes["drops"]))
         if new:
             drops = spark.createDataFrame([(d,) for d in new], "source_file string")
             batch = w.fct_orders_for(touched_orders(w, drops=drops))
-            upsert(spark, fact.location, batch, "order_id", FACT_PARTITION)
-            fact.log.commit(Commit(meta={"drops": new}))
+            upsert(spark, fact.store.root, batch, "order_id", FACT_PARTITION, notes={"drops": sorted(all_drops)})
+            fact.store.refresh()
     stored_fact = fact.read()
     dim = marts.dim_contractors(w.stg_contractors, stored_fact, as_of)
     stored_dim = publish_table(spark, dim, f"{store_root}/dim_contractors")

@@ -40,22 +40,17 @@ def _seen_rows(spark: SparkSession, store_root: str, feed: str) -> DataFrame:
     return spark.createDataFrame([], feed_schema(feed))
 
 
-def applied_batches(table: StoredTable) -> set[str]:
-    return {c.meta["batch"] for c in table.log.commits() if "batch" in c.meta}
-
-
 def fact_batch_handler(spark: SparkSession, store_root: str, feed: str):
     """The ``foreachBatch`` function of one feed's stream."""
     fact_location = f"{store_root}/fct_orders"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = _seen(spark, store_root, feed)
-        tag = f"{feed}:{batch_id}"
         # A replayed batch (after a failure) is not appended twice; the upsert
         # below is idempotent, so it runs again in case the failure came after
         # the append and before the fact was updated.
-        if tag not in applied_batches(seen):
-            seen.append(batch, meta={"batch": tag})
+        if batch_id > seen.store.version.notes.get(feed, -1):
+            seen.append(batch, {feed: batch_id})
         touched = batch.select(trim_spaces("order_id").alias("order_id")).where(F.col("order_id").isNotNull())
         feeds = {
             "order_feed": _seen_rows(spark, store_root, "order_feed"),

@@ -47,7 +47,7 @@ def test_upsert_moves_months_and_is_idempotent(spark, scratch):
     assert _rows(once, "order_id", "created_month", "v") == want
     twice = sinks.upsert(spark, scratch, batch)
     assert _rows(twice, "order_id", "created_month", "v") == want
-    live = StoredTable(spark, scratch, partition_by="created_month").files()
+    live = StoredTable(spark, scratch, partition_by="created_month").folders()
     assert not any("created_month=2024-02-01" in f for f in live)
 
 
@@ -149,7 +149,7 @@ def test_backfill_resumes_to_the_same_rows(spark, scratch, tables_root):
     expected = fe.churn_features(w.dim_contractors, w.fct_orders, dates)
     cols = ["record_id", "event_time", "orders_lifetime", "spend_lifetime", "stddev_days_between_orders"]
     assert _rows(resumed, *cols) == _rows(straight, *cols) == _rows(expected, *cols)
-    assert len(StoredTable(spark, f"{scratch}/a", partition_by="event_time").log.commits()) == 3
+    assert StoredTable(spark, f"{scratch}/a", partition_by="event_time").store.version.number == 2
 
 
 def test_csv_drops_read_with_declared_schema(spark, scratch):
@@ -197,24 +197,23 @@ def test_model_build_rerun_changes_nothing(spark, scratch):
     feeds = _late_feeds(spark)
     first = warehouse_model_build(spark, None, scratch, feeds=feeds)
     fact = StoredTable(spark, f"{scratch}/fct_orders", partition_by="created_month")
-    before = (_rows(fact.read(), "order_id", "status", "created_month"), len(fact.log.commits()))
+    before = (_rows(fact.read(), "order_id", "status", "created_month"), fact.store.version.number)
     second = warehouse_model_build(spark, None, scratch, feeds=feeds)
     fact = StoredTable(spark, f"{scratch}/fct_orders", partition_by="created_month")
-    assert (_rows(fact.read(), "order_id", "status", "created_month"), len(fact.log.commits())) == before
+    assert (_rows(fact.read(), "order_id", "status", "created_month"), fact.store.version.number) == before
     cols = ["contractor_id", "total_orders", "total_spend", "activity_status"]
     assert _rows(first, *cols) == _rows(second, *cols)
 
 
 def test_racing_writers_cannot_share_a_commit(spark, scratch):
-    from ledgerlark.plans.tables import Commit, CommitConflict, CommitLog
+    from ledgerlark.plans.tables import CommitConflict, Store
 
-    first, second = CommitLog(spark, scratch), CommitLog(spark, scratch)
-    first.commit(Commit(meta={"writer": 1}))
-    # The second writer saw the folder before the first commit landed.
-    second._commit_paths = lambda refresh=False: []
+    # The second writer sees the folder before the first one's version lands.
+    first, second = Store(spark, scratch), Store(spark, scratch)
+    first.publish({}, {}, {"writer": 1})
     with pytest.raises(CommitConflict):
-        second.commit(Commit(meta={"writer": 2}))
-    assert [c.meta for c in CommitLog(spark, scratch).commits()] == [{"writer": 1}]
+        second.publish({}, {}, {"writer": 2})
+    assert second.refresh() == first.version and second.version.notes == {"writer": 1}
 
 
 def test_overlapping_upserts_keep_one_row_per_key(spark, scratch):
@@ -233,7 +232,7 @@ def test_overlapping_upserts_keep_one_row_per_key(spark, scratch):
 def test_a_draft_of_a_dead_run_is_no_commit(spark, scratch):
     df = spark.createDataFrame([(1,)], "id int")
     sinks.publish_table(spark, df, scratch)
-    with open(f"{scratch}/_commits/.00000001.json-dead", "w"):
+    with open(f"{scratch}/_versions/.dead", "w"):
         pass
     assert StoredTable(spark, scratch).read().count() == 1
 
