@@ -10,8 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlark.operators import arrivals, metrics, quality
-from ledgerlark.plans.warehouse import Warehouse
+from ledgerlark.operators import arrivals, marts, metrics, quality
+from ledgerlark.plans.sinks import publish_table
+from ledgerlark.plans.warehouse import Warehouse, store_fct_orders
+from ledgerlark.session import new_run_folder
 from ledgerlark.sources.raw import FEED_COLUMNS, RawTables
 
 
@@ -146,31 +148,46 @@ def calendar_spike_warnings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.warn_calendar_spike(_wh(spark, folder).fct_orders)
 
 
-def source_freshness_report(spark: SparkSession, folder: str, enforce: bool = True) -> DataFrame:
-    """Freshness of the three raw feeds; an error grade fails the run when ``enforce``."""
+def source_freshness_report(
+    spark: SparkSession,
+    folder: str,
+    store: str | None = None,
+    enforce: bool = False,
+    now: dt.datetime = quality.DEFAULT_FRESHNESS_TIME,
+) -> DataFrame:
+    """Store and return how fresh the three raw feeds are; with ``enforce`` an error grade then fails the run."""
     raw = RawTables(spark, folder)
-    report = quality.source_freshness({name: raw.feed(name) for name in FEED_COLUMNS})
-    return quality.raise_on_stale(report) if enforce else report
+    grades = quality.source_freshness({name: raw.feed(name) for name in FEED_COLUMNS}, now)
+    stored = publish_table(spark, grades, store or new_run_folder(spark, "source_freshness"))
+    return quality.raise_on_stale(stored) if enforce else stored
 
 
-def quality_report_job(spark: SparkSession, folder: str, enforce: bool = False) -> DataFrame:
-    """All declared column tests and both suites; with ``enforce`` a failed
-    error-severity test fails the run after the report is computed."""
+def quality_report_job(spark: SparkSession, folder: str, store: str | None = None, enforce: bool = False) -> DataFrame:
+    """Store and return all declared column tests and both suites.
+
+    With ``enforce`` a failed test of severity error then fails the run. Fact,
+    dimension and mart are stored first and tested as stored, so their many
+    tests don't build them again from the raw feeds.
+    """
     w = _wh(spark, folder)
+    root = store or new_run_folder(spark, "quality_report")
+    fct = store_fct_orders(spark, w.fct_orders, f"{root}/fct_orders")
+    dim = publish_table(spark, marts.dim_contractors(w.stg_contractors, fct, w.as_of), f"{root}/dim_contractors")
+    mart = publish_table(spark, marts.mart_contractor_metrics(dim, fct, w.as_of), f"{root}/mart_contractor_metrics")
     models = {
         "stg_orders": w.stg_orders,
         "stg_contractors": w.stg_contractors,
         "stg_order_items": w.stg_order_items,
-        "fct_orders": w.fct_orders,
-        "dim_contractors": w.dim_contractors,
-        "mart_contractor_metrics": w.mart_contractor_metrics,
+        "fct_orders": fct,
+        "dim_contractors": dim,
+        "mart_contractor_metrics": mart,
     }
     suites = [
-        ("fct_order_errors", "error", quality.fct_order_errors(w.fct_orders, w.dim_contractors)),
-        ("amount_discrepancy", "warn", quality.warn_amount_discrepancy(w.fct_orders)),
-        ("volume_spike", "warn", quality.warn_volume_spike(w.fct_orders, metrics.DEFAULT_AS_OF)),
+        ("fct_order_errors", "error", quality.fct_order_errors(fct, dim)),
+        ("amount_discrepancy", "warn", quality.warn_amount_discrepancy(fct)),
+        ("volume_spike", "warn", quality.warn_volume_spike(fct, metrics.DEFAULT_AS_OF)),
     ]
-    report = quality.quality_report(models, suites)
+    report = publish_table(spark, quality.quality_report(models, suites).coalesce(1), f"{root}/report")
     return quality.raise_on_blocking_failures(report) if enforce else report
 
 

@@ -4,6 +4,7 @@ the daily ingest into staging."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,17 @@ from ledgerlark.operators import cleaning
 from ledgerlark.plans.sinks import STAGING_PARTITIONS, DEFAULT_STAGED_AT, stamp_load_time, write_staging
 from ledgerlark.plans.tables import Store, StoredTable
 from ledgerlark.session import new_run_folder, use_utc
-from ledgerlark.sources.raw import FEED_COLUMNS, RawTables, read_raw_feed
+from ledgerlark.sources.raw import (
+    FEED_COLUMNS,
+    LOAD_COLUMNS,
+    RawTables,
+    list_drops,
+    read_drops,
+    read_header,
+    read_raw_feed,
+)
+
+log = logging.getLogger(__name__)
 
 # Staging feed name, raw table name and ingest cleaning of each feed.
 INGEST_FEEDS = {
@@ -185,3 +196,46 @@ def read_staged(spark: SparkSession, staging_root: str, feed: str) -> DataFrame:
     """A staged feed as committed by ingest runs."""
     return StoredTable(spark, staging_root, feed, STAGING_PARTITIONS[feed]).read()
 
+
+
+# --------------------------------------------------- drops of changing layout
+
+
+def load_new_drops(
+    spark: SparkSession, folder: str, root: str, name: str, arrivals: DataFrame | None = None
+) -> DataFrame:
+    """Load the CSV drops below ``folder`` that ``name`` lacks, and return the whole table.
+
+    Columns needn't be declared. One that a drop brings is added to the stored
+    table, one that later drops lack stays and is null there, and places don't
+    matter. Which column appeared or vanished with which drop is logged and
+    kept in the store's notes. ``arrivals`` (source_file, _loaded_at) gives the
+    drops' load times where the files' own times don't. Rows and drops are
+    stored in one step, so no drop is loaded twice; a run that overlaps with
+    another one is refused.
+    """
+    use_utc(spark)
+    store = Store(spark, root)
+    table = StoredTable(spark, root, name)
+    known = store.version.notes.get(name, {"drops": [], "header": [], "changes": []})
+    done = set(known["drops"])
+    paths = {path[path.find("raw/") if "raw/" in path else 0 :]: path for path in list_drops(spark, folder)}
+    headers = {drop: read_header(spark, paths[drop]) for drop in sorted(paths.keys() - done)}
+    if headers:
+        last, changes = known["header"], []
+        for drop, header in headers.items():
+            changes += [[drop, column, "appeared"] for column in header if column not in last]
+            changes += [[drop, column, "vanished"] for column in last if column not in header]
+            last = header or last
+        for drop, column, change in changes:
+            log.info("%s: column %s %s with %s", name, column, change, drop)
+        rows = read_drops(spark, {paths[drop]: header for drop, header in headers.items()})
+        if arrivals is not None:
+            times = arrivals.select("source_file", F.col("_loaded_at").alias("_arrived"))
+            rows = rows.join(times, "source_file", "left").withColumn("_loaded_at", F.coalesce("_arrived", "_loaded_at"))
+            rows = rows.select(*(c for c in rows.columns if c not in ("_arrived", *LOAD_COLUMNS)), *LOAD_COLUMNS)
+        notes = {"drops": sorted(done | headers.keys()), "header": last, "changes": known["changes"] + changes}
+        schema, written = table.merged_schema(rows), store.write(name, rows, None)
+        store.publish({name: schema}, {name: table.folders() + written}, {name: notes})
+    loaded = StoredTable(spark, root, name).read()
+    return loaded.select(*(c for c in loaded.columns if c not in LOAD_COLUMNS), *LOAD_COLUMNS)

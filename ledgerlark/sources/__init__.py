@@ -5,8 +5,8 @@ from ledgerlark.sources.raw import (
     RawTables,
     conform_raw,
     feed_schema,
-    read_csv_drops,
+    read_drops_by_name,
     read_raw_feed,
 )
 
-__all__ = ["FEED_COLUMNS", "RawTables", "conform_raw", "feed_schema", "read_csv_drops", "read_raw_feed"]
+__all__ = ["FEED_COLUMNS", "RawTables", "conform_raw", "feed_schema", "read_drops_by_name", "read_raw_feed"]

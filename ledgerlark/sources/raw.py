@@ -6,19 +6,18 @@ string as landed, plus ``source_file`` (the drop path,
 ``raw/<feed>/dt=YYYY-MM-DD/<file>.csv``) and ``_loaded_at`` (the load time).
 
 A feed is read either from a captured Parquet table (one table holding all
-drops) or from a folder of CSV drops. Either way the declared all-string
-schema is enforced. Parquet columns are selected by name, so a column missing
-from a capture reads as null; CSV headers are validated against the declared
-columns, so a drop with another layout fails the read instead of being
-misread (``raw_schema_crawl`` reports how columns come and go across drops).
+drops) or from a folder of CSV drops. Either way columns are taken by name, so a drop may order them as it
+likes, and a declared column that it lacks reads as null
+(``raw_schema_crawl`` reports how columns come and go across drops).
 """
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +30,8 @@ FEED_COLUMNS = {
     "order_items": ["item_id", "order_id", "product_id", "quantity", "unit_price"],
 }
 LOAD_COLUMNS = ["source_file", "_loaded_at"]
+#: What an unquoted empty field reads as before it becomes null; a quoted one stays an empty text.
+UNQUOTED_EMPTY = "\x00"
 
 
 def feed_schema(feed: str) -> T.StructType:
@@ -72,58 +73,66 @@ def read_raw_feed(spark: SparkSession, location: str, feed: str) -> DataFrame:
         raise FileNotFoundError(f"raw feed {feed!r} not found at {location}")
     if location.rstrip("/").endswith(".parquet"):
         return conform_raw(spark.read.parquet(location), feed)
-    return read_csv_drops(spark, location, feed)
+    return conform_raw(read_drops_by_name(spark, [location]), feed)
 
 
-def read_csv_drops(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Read a folder of CSV drops (``.../dt=YYYY-MM-DD/<file>.csv``) as a raw feed.
+def list_drops(spark: SparkSession, *folders: str) -> list[str]:
+    """Paths of all CSV drops below the given folders; one per drop, nothing is read of them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+    return sorted(row.path for row in files.load(list(folders)).select("path").collect())
 
-    Every drop must carry the declared header (checked against the schema);
-    ``source_file`` is the path of the drop relative to the ``raw/`` root when
-    present, else the full path, and ``_loaded_at`` the file's modification
-    time.
-    """
-    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS[feed]])
-    df = (
-        spark.read.option("header", True)
-        .option("recursiveFileLookup", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .schema(text_schema)
-        .csv(folder)
-    )
-    path = F.col("_metadata.file_path")
+
+def read_header(spark: SparkSession, drop: str) -> tuple[str, ...]:
+    """The column names in a CSV drop's first line; none for an empty file."""
+    java = spark.sparkContext._jvm.java.io
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(drop)
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        line = java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]), ())) if line else ()
+
+
+def drop_path(path: Column) -> Column:
+    """A drop's path from the ``raw/`` root on when it has one, else the full path."""
     relative = F.regexp_extract(path, r"(raw/.*)$", 1)
-    df = df.withColumn("source_file", F.when(relative != "", relative).otherwise(path)).withColumn(
-        "_loaded_at", F.col("_metadata.file_modification_time")
-    )
-    return conform_raw(df, feed)
+    return F.when(relative != "", relative).otherwise(path)
 
 
-def read_drops_by_name(spark: SparkSession, drops: list[str]) -> DataFrame:
-    """Read CSV drops whose headers may differ and merge their columns by name.
+def read_drops(spark: SparkSession, headers: dict[str, tuple[str, ...]]) -> DataFrame:
+    """The rows of CSV drops, given with their headers, merged by column name.
 
-    Each drop is read with its own header, every column as text; the drops
-    are then unioned by column name, so a column that appears in a later drop
-    or disappears from recent ones is kept, null where a drop lacks it. Meant
-    for discovering the layout of new drops (a crawl over a day's files), where
-    the number of drops per call is small.
+    Drops with the same header are read together, so there is one read per
+    layout, however many drops there are. Every column is text, null where a
+    drop lacks it; white space, quotes and line breaks inside values stay. Adds
+    ``source_file`` and, from the file's modification time, ``_loaded_at``.
     """
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for drop, header in headers.items():
+        if header:
+            by_header.setdefault(header, []).append(drop)
+    merged = spark.createDataFrame([], "source_file string, _loaded_at timestamp")
+    for header, drops in by_header.items():
+        rows = (
+            spark.read.schema(T.StructType([T.StructField(name, T.StringType()) for name in header]))
+            .options(header=True, multiLine=True, escape='"', nullValue=UNQUOTED_EMPTY)
+            .csv(drops)
+            .withColumn("source_file", drop_path(F.col("_metadata.file_path")))
+            .withColumn("_loaded_at", F.col("_metadata.file_modification_time"))
+        )
+        merged = merged.unionByName(rows, allowMissingColumns=True)
+    return merged.select(*(c for c in merged.columns if c not in LOAD_COLUMNS), *LOAD_COLUMNS)
+
+
+def read_drops_by_name(spark: SparkSession, drops: list[str]) -> DataFrame:
+    """All columns of the CSV drops below the given files or folders; see :func:`read_drops`."""
     if not drops:
         raise ValueError("no drops given")
-    merged = None
     for path in drops:
         if not path_exists(spark, path):
             raise FileNotFoundError(f"drop not found at {path}")
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        file_path = F.col("_metadata.file_path")
-        relative = F.regexp_extract(file_path, r"(raw/.*)$", 1)
-        df = df.withColumn("source_file", F.when(relative != "", relative).otherwise(file_path)).withColumn(
-            "_loaded_at", F.col("_metadata.file_modification_time")
-        )
-        merged = df if merged is None else merged.unionByName(df, allowMissingColumns=True)
-    feed_cols = [c for c in merged.columns if c not in LOAD_COLUMNS]
-    return merged.select(*feed_cols, *LOAD_COLUMNS)
+    return read_drops(spark, {drop: read_header(spark, drop) for drop in list_drops(spark, *drops)})
 
 
 def is_single_file(spark: SparkSession, location: str) -> bool:

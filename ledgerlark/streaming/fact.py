@@ -24,7 +24,7 @@ from ledgerlark.plans.sinks import upsert
 from ledgerlark.plans.tables import StoredTable
 from ledgerlark.plans.warehouse import FACT_PARTITION, Warehouse
 from ledgerlark.sources.raw import feed_schema
-from ledgerlark.streaming.ingest import read_drop_stream
+from ledgerlark.streaming.ingest import drop_rows, read_drop_stream
 
 FACT_FEEDS = ("order_feed", "order_items")
 
@@ -45,6 +45,7 @@ def fact_batch_handler(spark: SparkSession, store_root: str, feed: str):
     fact_location = f"{store_root}/fct_orders"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = drop_rows(spark, batch, feed)
         seen = _seen(spark, store_root, feed)
         # A replayed batch (after a failure) is not appended twice; the upsert
         # below is idempotent, so it runs again in case the failure came after

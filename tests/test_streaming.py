@@ -6,6 +6,7 @@ import os
 from helpers import orders
 
 from ledgerlark.operators import cleaning
+from ledgerlark.plans.staging import read_staged
 from ledgerlark.streaming.features import read_online_features, start_latest_features_stream
 from ledgerlark.streaming.ingest import ingest_until_caught_up
 
@@ -23,7 +24,7 @@ def test_ingest_stream_restarts_without_duplicates(spark, scratch):
     ingest_until_caught_up(spark, landing, "order_feed", staging, checkpoint, "parquet", max_files_per_trigger=1)
     _land(second, landing, "d2")
     ingest_until_caught_up(spark, landing, "order_feed", staging, checkpoint, "parquet", max_files_per_trigger=1)
-    staged = spark.read.parquet(staging).drop("_staged_at")
+    staged = read_staged(spark, staging, "orders").drop("_staged_at")
     batch = cleaning.ingest_orders(first.unionByName(second)).drop("_staged_at")
     key = ["order_id", "status", "created_month"]
     assert sorted(map(tuple, staged.select(key).collect()), key=str) == sorted(map(tuple, batch.select(key).collect()), key=str)
@@ -94,3 +95,36 @@ def test_older_features_never_replace_stored_ones_after_a_new_checkpoint(spark,
             spark, f"{scratch}/in{run}", schema, f"{scratch}/online", f"{scratch}/checkpoint{run}"
         ).awaitTermination()
     assert [tuple(r) for r in read_online_features(spark, f"{scratch}/online").collect()] == [("C1", "2024-02-29", 2)]
+
+
+def test_alarm_streams_count_lines_a_week_late_once(spark, scratch):
+    import ledgerlark.streaming.alarms as streams
+
+    t, hour = dt.datetime(2024, 1, 1, 0, 5), dt.timedelta(hours=1)
+    # Made up for the test: lines and readings of one window that arrive over a week.
+    lines = [[(t, "j", 1, "ERROR", "Job failed: a", t)], [(t + 170 * hour, "j", 2, "INFO", "ok", None)], [(t, "j", 3, "ERROR", "Job failed: b", None)] * 2]
+    readings = [[(t, "j", 1, "m", 5, t)], [(t + 170 * hour, "j", 2, "m", 7, None)], [(t, "j", 1, "m", 3_600_001, None), (t, "k", 1, "m", None, None)]]
+    for name, schema, start, waves in (
+        ("lines", streams.LOG_SCHEMA, streams.start_failure_alarm_stream, lines),
+        ("readings", streams.METRIC_SCHEMA, streams.start_duration_alarm_stream, readings),
+    ):
+        for wave in waves:
+            spark.createDataFrame(wave, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+            start(spark, f"{scratch}/{name}", f"{scratch}/of_{name}", f"{scratch}/cp_{name}").awaitTermination()
+        # A batch that was stored, but not yet noted as done by the stream, runs again.
+        newest = max((f for f in os.listdir(f"{scratch}/cp_{name}/commits") if f.isdigit()), key=int)
+        for file in (newest, f".{newest}.crc"):
+            os.rename(f"{scratch}/cp_{name}/commits/{file}", f"{scratch}/{name}-{file}")
+        start(spark, f"{scratch}/{name}", f"{scratch}/of_{name}", f"{scratch}/cp_{name}").awaitTermination()
+    failures = read_alarms_of(spark, f"{scratch}/of_lines")
+    assert [(r.window_start, r.failures, r.state) for r in failures] == [(t, 3, "ALARM")]
+    durations = read_alarms_of(spark, f"{scratch}/of_readings")
+    assert [(r.window_start, r.job_name, r.max_elapsed_ms, r.state) for r in durations] == [
+        (dt.datetime(2024, 1, 1), "j", 3_600_001, "ALARM"), (dt.datetime(2024, 1, 8, 2), "j", 7, "OK"),
+    ]
+
+
+def read_alarms_of(spark, table):
+    from ledgerlark.streaming.alarms import read_alarms
+
+    return read_alarms(spark, table).orderBy("window_start").collect()
