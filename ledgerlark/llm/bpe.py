@@ -86,7 +86,8 @@ class Encoder:
     """Encodes with one vocabulary, remembering pre-tokens it has met."""
 
     def __init__(self, rank_file: bytes):
-        self.model = SentencePieceProcessor(model_proto=sentencepiece_model(parse_ranks(rank_file)))
+        self.tokens = parse_ranks(rank_file)
+        self.model = SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
 
@@ -106,10 +107,15 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-def in_groups(texts: list[str], most: int) -> Iterator[list[str]]:
+def joined_tokens(tokens: list[bytes], ids: bytes) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I")))
+
+
+def in_groups(texts: pa.Array, most: int) -> Iterator[list[str]]:
     """Consecutive texts in lists of ``most`` characters or a single longer text."""
     group, size = [], 0
-    for text in texts:
+    for text in map(pa.StringScalar.as_py, texts):
         if group and size + len(text) > most:
             yield group
             group, size = [], 0
@@ -149,7 +155,7 @@ def encode_texts(frame: DataFrame, rank_file: bytes, text: str = "text") -> Data
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = encoder(rank_file)
-        groups = in_groups(texts.to_pylist(), GROUP_CHARS)
+        groups = in_groups(texts, GROUP_CHARS)
         return pa.array((ids for group in groups for ids in own.encode(group)), pa.binary())
 
     return frame.withColumn("token_ids", encode.asNondeterministic()(text_or_empty(text)))
@@ -164,14 +170,34 @@ def decode_ids(frame: DataFrame, rank_file: bytes, ids: str = "token_ids") -> Da
 
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        of_id = token_bytes(rank_file).__getitem__
-        texts = (b"".join(map(of_id, memoryview(ids.as_py()).cast("I"))) for ids in column)
-        return pa.array(texts, pa.binary())
+        tokens = token_bytes(rank_file)
+        return pa.array((joined_tokens(tokens, ids.as_py()) for ids in column), pa.binary())
 
     known = F.coalesce(F.col(ids), F.lit(b""))
     return frame.withColumn("decoded", decode.asNondeterministic()(known))
 
 
+def encode_and_decode(frame: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, as :func:`encode_texts` and :func:`decode_ids` do.
+
+    Both are worked out in one Python process per task, a few texts at a time.
+    """
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        own, ids, decoded = encoder(rank_file), [], []
+        for group in in_groups(texts, GROUP_CHARS):
+            encoded = own.encode(group)
+            ids.append(pa.array(encoded, pa.binary()))
+            decoded.append(pa.array((joined_tokens(own.tokens, i) for i in encoded), pa.binary()))
+        columns = [pa.chunked_array(chunks, pa.binary()).combine_chunks() for chunks in (ids, decoded)]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    others = [c for c in frame.columns if c not in ("token_ids", "decoded")]
+    both = round_trip.asNondeterministic()(text_or_empty(text)).alias("_both")
+    return frame.select(*others, both).select(*others, "_both.*")
+
+
 def token_count(ids: str = "token_ids"):
     """Number of ids in a binary ids column."""
     return F.expr(f"cast(octet_length({ids}) div 4 as bigint)")
@@ -185,8 +211,7 @@ def document_token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """
     rank_file = load_rank_file()
     documents = read_table(spark, tables, "documents").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(documents, rank_file), rank_file)
-    return decoded.select(
+    return encode_and_decode(documents, rank_file).select(
         "doc_id",
         token_count().alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -29,7 +29,7 @@ from ledgerlark.llm.tables import read_table, text_or_empty
 
 ANCHOR = 16
 #: Bytes of text that are handled together.
-PART_BYTES = 16_000_000
+PART_BYTES = 5_000_000
 #: Below this size a part isn't worth a task of its own.
 LEAST_PART_BYTES = 250_000
 #: Windows hashed at a time, so that the work stays in the processor's cache.

@@ -15,6 +15,16 @@ def test_components_of_a_chain_a_star_and_a_self_link(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def plain_components(values, most):
+    """{value: smallest value reachable}, comparing all pairs; values without a link are left out."""
+    links = [p for p in itertools.combinations(values, 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= most]
+    found = {value: value for pair in links for value in pair}
+    while any(found[a] != found[b] for a, b in links):
+        for a, b in links:
+            found[a] = found[b] = min(found[a], found[b])
+    return found
+
+
 def test_every_pair_of_close_fingerprints_is_linked(spark):
     random = np.random.default_rng(5)
     values = {0, -1, 2**63 - 1, -(2**63)}
@@ -22,12 +32,17 @@ def test_every_pair_of_close_fingerprints_is_linked(spark):
         for n_bits in (1, 2, 3, 4, 4, 5, 6):
             flips = sum(1 << int(b) for b in random.choice(64, n_bits, replace=False))
             values |= {int(centre), int(np.int64(np.uint64(int(centre) % 2**64 ^ flips)))}
-    for most in (2, 4):
-        expected = {p for p in itertools.combinations(sorted(values), 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= most}
-        frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
-        assert {(r.a, r.b) for r in simhash.fingerprint_links(frame, most).collect()} == expected
+    # A large group around one value, chains that leave it, and one pair per cell of its own.
+    centre = int(random.integers(0, 2**62))
+    values |= {centre ^ (1 << int(a)) ^ (1 << int(b)) ^ (7 << 40 if n % 9 == 0 else 0) for n, (a, b) in enumerate(random.integers(0, 62, (200, 2)))}
+    for low in (0b1111, 0b11110000, 0b11111111):
+        values |= {low << 20, (low << 20) ^ (1 << 50)}
+    frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    for most in (0, 1, 2, 4):
+        found = simhash.close_components(frame, most).collect()
+        assert {r.node: r.component for r in found} == plain_components(values, most)
     with pytest.raises(ValueError):
-        simhash.fingerprint_links(frame, 5)
+        simhash.close_components(frame, 5)
 
 
 def test_near_duplicate_groups_fold_copies_and_empty_texts(spark):
