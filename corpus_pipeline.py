@@ -52,8 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives its text back."""
     vocabulary = bpe.load_rank_file()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = bpe.decode_ids(bpe.encode_texts(texts, vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.encode_and_decode(texts, vocabulary).select(
         "doc_id",
         bpe.token_count().alias("n_tokens"),
         "token_ids",
