@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from ledgerlark.llm import chats, components, lines, neighbours, simhash
 
@@ -53,6 +54,34 @@ def test_near_duplicate_groups_fold_copies_and_empty_texts(spark):
     assert {r.fingerprint for r in found if r.doc_id in (4, 8)} == {0}
 
 
+def pieces_of(words, zero_bits):
+    """Words in tuples that end where a word's hash has enough trailing zeros."""
+    pieces = [[]]
+    for word in words:
+        pieces[-1].append(word)
+        if xxh64_intdigest(word.encode(), 42) % 2**zero_bits == 0:
+            pieces.append([])
+    return [tuple(piece) for piece in pieces if piece]
+
+
+def cut_pieces(pieces, zero_bits):
+    """The pieces without up to two of them (up to one, if there are few words or many pieces)."""
+    most = 1 if len(pieces) < 2 or len(pieces) >= 64 or (zero_bits == 0 and len(pieces) < 8) else 2
+    kept = (itertools.combinations(range(len(pieces)), len(pieces) - n) for n in range(most + 1))
+    return {tuple(pieces[i] for i in places) for places in itertools.chain(*kept)}
+
+
+def near(words, others):
+    """Whether two lines are equal but for a few pieces that hold at most a quarter of their words."""
+    scales = [{max(0, int(n).bit_length() - 4) for n in (len(x), int(len(x) * 0.9))} for x in (words, others)]
+    for zero_bits in set.intersection(*scales):
+        a, b = pieces_of(words, zero_bits), pieces_of(others, zero_bits)
+        lacks = [sum(map(len, set(x) - set(y))) <= len(sum(x, ())) / 4 for x, y in ((a, b), (b, a))]
+        if all(lacks) and cut_pieces(a, zero_bits) & cut_pieces(b, zero_bits):
+            return True
+    return False
+
+
 def without_repeats(documents):
     """Plain comparison of every line with all earlier ones."""
     seen, kept = [], {}
@@ -60,20 +89,30 @@ def without_repeats(documents):
         kept[key] = []
         for line in text.split("\n"):
             words = line.strip(" ").split(" ")
-            near = len(words) >= lines.LEAST_WORDS and any(one_word_apart(words, other) for other in seen)
-            seen.append(words)
-            if not near:
+            long_enough = len(words) >= 5
+            if not (long_enough and any(near(words, other) for other in seen)):
                 kept[key].append(line)
+            if long_enough:
+                seen.append(words)
     return {key: "\n".join(left) for key, left in kept.items()}
 
 
-def one_word_apart(a, b):
-    if len(b) < lines.LEAST_WORDS or abs(len(a) - len(b)) > 1:
-        return False
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
-    short, long = sorted((a, b), key=len)
-    return any(long[:n] + long[n + 1 :] == short for n in range(len(long)))
+def test_lines_with_scattered_edits_are_removed(spark):
+    random = np.random.default_rng(4)
+    vocabulary = np.array([f"w{n}" for n in range(3000)])
+    rows = []
+    for key in range(0, 80, 2):
+        words = list(random.choice(vocabulary, random.integers(20, 300)))
+        other = list(words)
+        for _ in range(1 + key % 4 // 2):
+            place = random.integers(0, len(other))
+            other[place : place + random.integers(0, 2)] = random.choice(vocabulary, random.integers(0, 2))
+        rows += [(key, " ".join(words)), (key + 1, " ".join(other))]
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == without_repeats(rows)
+    # Keys that 4 divides have one edit, in one case within a piece of over a quarter of the words; the others have two.
+    removed = [sum(found[key + 1] == "" for key in range(first, 80, 4)) for first in (0, 2)]
+    assert removed[0] >= 19 and removed[1] >= 12
 
 
 def test_repeated_lines_agree_with_comparing_all(spark):
