@@ -73,51 +73,36 @@ CELLS_IN_REACH = """
 
 
 def cells_in_reach(fingerprints: DataFrame) -> DataFrame:
-    """(fingerprint, half, cell) of every grid cell that a half's segment counts can step to."""
+    """``fingerprints`` with the (half, cell) of every grid cell that a half's segment counts can step to."""
     halves = fingerprints.selectExpr(
-        "fingerprint",
+        "*",
         """posexplode(array(fingerprint & 4294967295L, shiftrightunsigned(fingerprint, 32)))
            as (half, bits)""",
-    ).selectExpr("fingerprint", "half", f"{SEGMENT_COUNTS} as cell")
-    return halves.selectExpr("fingerprint", "half", f"explode({CELLS_IN_REACH}) as cell")
+    ).selectExpr(*fingerprints.columns, "half", f"{SEGMENT_COUNTS} as cell")
+    return halves.selectExpr(*fingerprints.columns, "half", f"explode({CELLS_IN_REACH}) as cell")
 
 
 def close_components(fingerprints: DataFrame, most_bits: int) -> DataFrame:
     """(node, component) of distinct ``fingerprint`` values, linked within ``most_bits`` bits.
 
     Fingerprints without a link are left out. First each one is linked to the
-    smallest of its cells, where they are close. That joins most of a large
-    group without comparing its members. The range join then only looks for
-    links between different groups: in each cell, everything outside the cell's
-    largest group meets the cell.
+    smallest of each of its cells, where they are close. That joins most of a
+    large group, and the range join then only returns links between groups.
     """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"the range join covers up to {MOST_BITS} differing bits")
-    reach = cells_in_reach(fingerprints)
-    smallest = reach.groupBy("half", "cell").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("high"))
-    near = F.expr(f"a <> b and bit_count(a ^ b) <= {int(most_bits)}")
-    stars = (
-        reach.withColumnRenamed("fingerprint", "a")
-        .join(smallest.where("b < high").drop("high"), ["half", "cell"])
-        .where(near)
-        .select("a", "b")
-        .distinct()
-        .checkpoint()
+    close = f"bit_count(a ^ b) <= {int(most_bits)}"
+    smallest = "min(fingerprint) over (partition by half, cell) as b"
+    stars = cells_in_reach(fingerprints).selectExpr("fingerprint as a", smallest).where(f"a <> b and {close}")
+    stars = stars.distinct().checkpoint()
+    groups = connected_components(stars).withColumnRenamed("node", "fingerprint")
+    grouped = fingerprints.join(groups, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group")
     )
-    groups = connected_components(stars)
-    grouped = fingerprints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("of")
-    )
-    members = cells_in_reach(grouped.select("fingerprint")).join(grouped, "fingerprint")
-    sizes = members.groupBy("half", "cell", "of").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("half", "cell").agg(F.max_by("of", "n").alias("largest"), F.count("*").alias("groups"))
-    outside = members.join(mixed.where("groups > 1"), ["half", "cell"]).where("of <> largest")
-    between = (
-        outside.select("half", "cell", F.col("fingerprint").alias("a"), F.col("of").alias("of_a"))
-        .join(members.withColumnRenamed("fingerprint", "b"), ["half", "cell"])
-        .where(near & F.expr("of_a <> of"))
-    )
-    return connected_components(stars.unionByName(between.select("a", "b")))
+    reach = cells_in_reach(grouped)
+    a, b = (reach.withColumnsRenamed({"fingerprint": x, "group": f"group_{x}"}) for x in "ab")
+    between = a.join(b, ["half", "cell"]).where(f"a < b and group_a <> group_b and {close}").select("a", "b")
+    return connected_components(stars.unionByName(between))
 
 
 def near_duplicate_groups(
