@@ -21,6 +21,8 @@ from ledgerlark.llm.tables import read_table
 #: Vectors per shard and queries per block, on average; they bound what one task holds.
 SHARD_ROWS, BLOCK_QUERIES = 10_000, 10_000
 LEAF_ROWS = 128
+#: Queries compared with a leaf at a time.
+SCANNED_QUERIES = 500
 
 
 class VantageTree:
@@ -28,11 +30,13 @@ class VantageTree:
 
     ``relax`` is the factor by which the lower bounds from the triangle inequality
     are raised before a branch is left out: 1 finds the exact neighbours, larger
-    values visit fewer branches and may miss some.
+    values visit fewer branches and may miss some. Of equally good points those of
+    smaller ``ids`` come first.
     """
 
-    def __init__(self, points: np.ndarray, relax: float):
+    def __init__(self, points: np.ndarray, ids: np.ndarray, relax: float):
         self.points, self.relax = points, relax
+        self.ids = np.append(ids, np.iinfo(np.int64).max)  # the last one stands for no point
         self.lengths = (points**2).sum(axis=1)
         self.reach = self.lengths.max(initial=0.0)
         self.extra = np.sqrt(np.maximum(0, self.reach - self.lengths))
@@ -53,6 +57,9 @@ class VantageTree:
         """Inner products and rows of the k best points of each query, best first; row -1 for none."""
         self.queries = queries
         self.offset = (queries**2).sum(axis=1) + self.reach
+        # What rounding may take from a product and, near zero, from a distance.
+        self.slack = 1e-12 * self.offset.max(initial=0.0)
+        self.slack_away = np.sqrt(4 * self.slack)
         self.best = np.full((len(queries), k), -np.inf)
         self.rows = np.full((len(queries), k), -1)
         if len(self.points):
@@ -74,15 +81,22 @@ class VantageTree:
             own, second = active[chosen], 1 - first
             self.visit(halves[first][0], own)
             worst = np.sqrt(np.maximum(0, self.offset[own] - 2 * self.best[own, -1]))
-            if (left := own[self.relax * bounds[second][chosen] <= worst * (1 + 1e-9)]).size:
+            if (left := own[self.relax * bounds[second][chosen] <= worst + self.slack_away]).size:
                 self.visit(halves[second][0], left)
 
     def scan(self, rows: np.ndarray, active: np.ndarray) -> None:
-        products = np.hstack([self.best[active], self.queries[active] @ self.points[rows].T])
-        numbers = np.hstack([self.rows[active], np.broadcast_to(rows, (len(active), len(rows)))])
-        order = np.argsort(-products, axis=1, kind="stable")[:, : self.best.shape[1]]
-        self.best[active] = np.take_along_axis(products, order, axis=1)
-        self.rows[active] = np.take_along_axis(numbers, order, axis=1)
+        """Compare a leaf's points with the best so far, by products that are summed alike everywhere."""
+        for some in np.array_split(active, 1 + len(active) // SCANNED_QUERIES):
+            hopeful = self.queries[some] @ self.points[rows].T >= self.best[some, -1:] - self.slack
+            some, hopeful = some[hopeful.any(axis=1)], hopeful[hopeful.any(axis=1)]
+            query, point = np.nonzero(hopeful)
+            products = np.full(hopeful.shape, -np.inf)
+            products[query, point] = (self.points[rows[point]] * self.queries[some[query]]).sum(axis=1)
+            products = np.hstack([self.best[some], products])
+            numbers = np.hstack([self.rows[some], np.broadcast_to(rows, hopeful.shape)])
+            order = np.lexsort((self.ids[numbers], -products), axis=1)[:, : self.best.shape[1]]
+            self.best[some] = np.take_along_axis(products, order, axis=1)
+            self.rows[some] = np.take_along_axis(numbers, order, axis=1)
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -107,17 +121,18 @@ def search_shard(k: int, relax: float) -> Callable[[pa.Table, pa.Table], pa.Tabl
         order = np.argsort(point, kind="stable")
         place = np.arange(len(ids)) - np.searchsorted(point[order], point[order])
         width = min(k + 1, int(place.max()) + 1)
-        owners = np.full((len(points) + 1, width), -1)
+        owners = np.zeros((len(points) + 1, width), np.int64)
+        owned = np.zeros(owners.shape, bool)
         kept = place < width
         owners[point[order][kept], place[kept]] = ids[order][kept]
+        owned[point[order][kept], place[kept]] = True
 
         asked, sought = queries["id"].to_numpy(), matrix(queries["vector"])
-        _, rows = VantageTree(points, relax).search(sought, k + 1)
-        found = owners[rows]  # row -1 is the spare last one, without owners
-        exact = np.array([(points[r] * q).sum(axis=1) for r, q in zip(rows, sought, strict=True)])
-        scores = np.broadcast_to(exact[:, :, None], found.shape).reshape(len(asked), -1)
-        found = found.reshape(len(asked), -1)
-        scores = np.where((found < 0) | (found == asked[:, None]), -np.inf, scores)
+        products, rows = VantageTree(points, owners[:-1, 0], relax).search(sought, k + 1)
+        found, real = owners[rows], owned[rows]  # row -1 is the spare last one, without owners
+        scores = np.broadcast_to(products[:, :, None], found.shape).reshape(len(asked), -1)
+        found, real = found.reshape(len(asked), -1), real.reshape(len(asked), -1)
+        scores = np.where(real & (found != asked[:, None]), scores, -np.inf)
         best = np.lexsort((found, -scores), axis=1)[:, :k]
         scores, found = (np.take_along_axis(x, best, axis=1) for x in (scores, found))
         good = scores > -np.inf
@@ -132,7 +147,7 @@ def usable_vectors(frame: DataFrame, key: str, vector: str) -> DataFrame:
     finite = "forall(vector, x -> x is not null and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
     return frame.select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")
-    ).where(f"id >= 0 and vector is not null and {finite}")
+    ).where(f"id is not null and vector is not null and {finite}")
 
 
 def nearest_neighbours(
@@ -140,7 +155,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k vectors of largest inner product.
 
-    Keys are integers from 0. A vector isn't its own neighbour; of equal scores the smaller key
+    Keys are integers. A vector isn't its own neighbour; of equal scores the smaller key
     comes first. Vectors that are null or zero or hold a null, NaN or infinite
     component take no part on either side, and only vectors of equal length are
     compared. Rows that share a key should be copies of one vector. See

@@ -168,6 +168,18 @@ def test_nearest_neighbours_agree_with_comparing_all(spark):
     assert len(found) == 300
 
 
+def test_equally_near_vectors_come_by_id_also_below_zero(spark):
+    # 900 different vectors in three dimensions, most of them equally near to the query.
+    random = np.random.default_rng(6)
+    vectors = np.column_stack([np.where(np.arange(900) % 7 == 0, 0.3, 0.7), random.normal(size=(900, 2))])
+    ids = random.permutation(900) - 450
+    rows = [(int(i), v.tolist()) for i, v in zip(ids, vectors)] + [(1000, [1.0, 0.0, 0.0]), (None, [9.0, 0.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, frame.where("vec_id = 1000"), 30).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == sorted(int(i) for i, v in zip(ids, vectors) if v[0] == 0.7)[:30]
+    assert neighbours.nearest_neighbours(frame.where("false"), frame, 5).count() == 0
+
+
 def test_snapshots_of_conversations_collapse(spark):
     dialogue = [("user", "hi"), ("assistant", "hello <|im_end|>"), (None, None)]
     rows = [(1, n, *turn) for n, turn in enumerate(dialogue[:1])]
