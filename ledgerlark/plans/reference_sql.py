@@ -418,19 +418,26 @@ CHECK_COMPLETED_WITHOUT_ITEMS = FACT_CHECK_BASE + "SELECT * FROM fct_orders WHER
 CHECK_FUTURE_DATED = FACT_CHECK_BASE + "SELECT * FROM fct_orders WHERE created_at > TIMESTAMP '2024-07-01 00:00:00'"
 CHECK_NEGATIVE_COUNTS = FACT_CHECK_BASE + "SELECT * FROM fct_orders WHERE line_item_count < 0 OR total_units < 0"
 
-FCT_ORDER_ERRORS_BODY = """
-SELECT order_id AS failing_key, 'duplicate_order_id' AS test_name FROM fct_orders GROUP BY order_id HAVING count(*) > 1
-UNION ALL SELECT order_id, 'null_order_id' FROM fct_orders WHERE order_id IS NULL
-UNION ALL SELECT order_id, 'null_contractor_id' FROM fct_orders WHERE contractor_id IS NULL
-UNION ALL SELECT f.order_id, 'missing_contractor_in_dim' FROM fct_orders f
-  LEFT JOIN dim_contractors d ON f.contractor_id = d.contractor_id WHERE d.contractor_id IS NULL
-UNION ALL SELECT order_id, 'null_created_at' FROM fct_orders WHERE created_at IS NULL
-UNION ALL SELECT order_id, 'invalid_status' FROM fct_orders
-  WHERE status IS NOT NULL AND status NOT IN ('completed', 'cancelled', 'pending')
-UNION ALL SELECT order_id, 'negative_order_total' FROM fct_orders WHERE order_total_amount < 0
-UNION ALL SELECT order_id, 'completed_order_no_line_items' FROM fct_orders WHERE is_completed AND line_item_count = 0
-UNION ALL SELECT order_id, 'future_dated_order' FROM fct_orders WHERE created_at > TIMESTAMP '2024-07-01 00:00:00'
-UNION ALL SELECT order_id, 'negative_counts' FROM fct_orders WHERE line_item_count < 0 OR total_units < 0
+# What each blocking test holds against a fact row; ``nth`` counts the rows of one order.
+FACT_FAULTS = {
+    "duplicate_order_id": "nth = 2",
+    "null_order_id": "order_id IS NULL",
+    "null_contractor_id": "contractor_id IS NULL",
+    "missing_contractor_in_dim": "NOT coalesce(contractor_id IN (SELECT contractor_id FROM dim_contractors), false)",
+    "null_created_at": "created_at IS NULL",
+    "invalid_status": "NOT coalesce(list_contains(['completed', 'cancelled', 'pending'], status), true)",
+    "negative_order_total": "order_total_amount < 0",
+    "completed_order_no_line_items": "is_completed AND line_item_count = 0",
+    "future_dated_order": "created_at > TIMESTAMP '2024-07-01 00:00:00'",
+    "negative_counts": "least(line_item_count, total_units) < 0",
+}
+# One pass over the fact lists every row's faults.
+FCT_ORDER_ERRORS_BODY = f"""
+SELECT failing_key, test_name FROM (
+  SELECT order_id AS failing_key,
+         unnest([{", ".join(f"CASE WHEN {fault} THEN '{name}' END" for name, fault in FACT_FAULTS.items())}]) AS test_name
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id) AS nth FROM fct_orders)
+) WHERE test_name IS NOT NULL
 """
 FCT_ORDER_ERRORS = _with(*WITH_DIM) + FCT_ORDER_ERRORS_BODY
 
