@@ -8,7 +8,7 @@ aggregate, and approximate percentiles keep each month's summary mergeable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlark.functions.numbers import exact_ratio
@@ -57,28 +57,32 @@ def late_drop_report(stg_orders: DataFrame) -> DataFrame:
 def order_status_latency(stg_orders: DataFrame, dim: DataFrame) -> DataFrame:
     """Days orders spend pending before their final status, per final-status month and region.
 
-    An order counts when one version is pending and a later-loaded version
-    is completed or cancelled; latency is the days between the first pending
-    load and the first final load. Orders are reduced per contractor and
-    month before meeting the dimension.
+    An order counts when a version that is completed or cancelled is loaded after
+    its first pending one; latency is the days between that pending load and the
+    first such load. The final status is that of the newest completed or cancelled
+    version. Orders are reduced per contractor and month before meeting the
+    dimension.
     """
-    versions = stg_orders.select("order_id", "contractor_id", "status", "_loaded_at", "created_month")
+    pending_at = F.min(F.when(F.col("status") == "pending", F.col("_loaded_at"))).over(Window.partitionBy("order_id"))
+    versions = stg_orders.select(
+        "order_id", "contractor_id", "status", "_loaded_at", "created_month", pending_at.alias("pending_at")
+    )
+    settled = F.col("status").isin("completed", "cancelled") & (F.col("_loaded_at") > F.col("pending_at"))
     per_order = (
-        versions.groupBy("order_id")
+        versions.groupBy("order_id", "pending_at")
         .agg(
-            F.min(F.when(F.col("status") == "pending", F.col("_loaded_at"))).alias("pending_at"),
-            F.min(F.when(F.col("status").isin("completed", "cancelled"), F.col("_loaded_at"))).alias("final_at"),
+            F.min(F.when(settled, F.col("_loaded_at"))).alias("final_at"),
+            F.max(F.when(settled, F.struct("_loaded_at", "status"))).alias("final"),
             # The newest version, ties broken by the greatest row as elsewhere.
-            F.max(F.struct("_loaded_at", "contractor_id", "created_month", "status")).alias("newest"),
+            F.max(F.struct("_loaded_at", "contractor_id", "created_month")).alias("newest"),
         )
+        .where(F.col("final_at").isNotNull())
         .select(
-            "order_id", "pending_at", "final_at",
             F.col("newest.contractor_id").alias("contractor_id"),
             F.col("newest.created_month").alias("order_month"),
-            F.col("newest.status").alias("final_status"),
+            F.col("final.status").alias("final_status"),
+            F.datediff(F.to_date("final_at"), F.to_date("pending_at")).alias("latency_days"),
         )
-        .where(F.col("pending_at").isNotNull() & (F.col("final_at") > F.col("pending_at")))
-        .withColumn("latency_days", F.datediff(F.to_date("final_at"), F.to_date("pending_at")))
     )
     per_contractor = per_order.groupBy("contractor_id", "order_month", "final_status").agg(
         F.count(F.lit(1)).alias("n"), F.sum("latency_days").alias("days"), F.max("latency_days").alias("longest")

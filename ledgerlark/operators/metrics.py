@@ -10,9 +10,11 @@ contractors.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledgerlark.functions.numbers import cents, exact_ratio
 from ledgerlark.functions.parse import money
@@ -298,3 +300,23 @@ def product_spend_concentration(stg_items: DataFrame, fct: DataFrame, top_n: int
         "top_product",
         exact_ratio(cents(F.col("top_product_spend")) * 100, cents(F.col("line_spend")), 1).alias("top_product_share_pct"),
     ).orderBy("month")
+
+
+def metrics_report(fct: DataFrame, dim: DataFrame) -> DataFrame:
+    """The revenue, region, retention and lapse reports as one table of figures.
+
+    One row per report row and numeric column: the report, the row's month,
+    region, plan or contractor, the column's name and its value.
+    """
+    reports = {
+        "mrr_trend": ("month", mrr_trend(fct)),
+        "regional_aov": ("region", regional_aov(fct, dim)),
+        "retention_by_plan": ("plan_type", retention_by_plan(retention_flags(fct, dim))),
+        "lapsed_contractors": ("contractor_id", lapsed_contractors(fct, dim)),
+    }
+    figures = []
+    for name, (item, report) in reports.items():
+        numbers = [f.name for f in report.schema if isinstance(f.dataType, NumericType)]
+        cells = [F.struct(F.lit(n).alias("metric"), F.col(n).cast("decimal(18,2)").alias("value")) for n in numbers]
+        figures.append(report.select(F.lit(name).alias("report"), F.col(item).alias("item"), F.inline(F.array(*cells))))
+    return reduce(DataFrame.unionByName, figures)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlark.operators import alarms, scoring
+from ledgerlark.operators import alarms, reliability, scoring
 from ledgerlark.plans.churn import churn_features_view, labelled_features
+from ledgerlark.session import use_utc
 from ledgerlark.sources.raw import RawTables
 
 
@@ -17,6 +18,11 @@ def duration_alarm_report(spark: SparkSession, folder: str) -> DataFrame:
     return alarms.duration_alarm(RawTables(spark, folder).job_metrics)
 
 
+def job_reliability_report(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables(use_utc(spark), folder)
+    return reliability.job_reliability(raw.job_log, raw.job_metrics)
+
+
 def churn_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train on reviewed outcomes joined point-in-time to features; score each contractor's latest snapshot."""
     model = scoring.train_churn_model(labelled_features(spark, folder))

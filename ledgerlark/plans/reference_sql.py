@@ -792,18 +792,20 @@ FROM stats
 
 ORDER_STATUS_LATENCY = _with(*WITH_DIM) + f"""
 , newest AS (
-  SELECT order_id, contractor_id, created_month AS order_month, status AS final_status FROM stg_orders
+  SELECT order_id, contractor_id, created_month AS order_month FROM stg_orders
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _loaded_at DESC, contractor_id DESC NULLS LAST,
       created_month DESC NULLS LAST, status DESC NULLS LAST) = 1
-), loads AS (
-  SELECT order_id,
-         min(_loaded_at) FILTER (WHERE status = 'pending') AS pending_at,
-         min(_loaded_at) FILTER (WHERE status IN ('completed', 'cancelled')) AS final_at
-  FROM stg_orders GROUP BY order_id
+), pending AS (
+  SELECT order_id, min(_loaded_at) AS pending_at FROM stg_orders WHERE status = 'pending' GROUP BY order_id
+), settled AS (
+  SELECT order_id, pending_at, min(_loaded_at) AS final_at,
+         max({{'loaded': _loaded_at, 'status': status}}).status AS settled_status
+  FROM stg_orders JOIN pending USING (order_id)
+  WHERE status IN ('completed', 'cancelled') AND _loaded_at > pending_at GROUP BY order_id, pending_at
 ), per_order AS (
-  SELECT n.*, CAST(timezone('UTC', l.final_at) AS DATE) - CAST(timezone('UTC', l.pending_at) AS DATE) AS latency
-  FROM newest n JOIN loads l USING (order_id)
-  WHERE l.pending_at IS NOT NULL AND l.final_at > l.pending_at
+  SELECT n.contractor_id, n.order_month, s.settled_status AS final_status,
+         CAST(timezone('UTC', final_at) AS DATE) - CAST(timezone('UTC', pending_at) AS DATE) AS latency
+  FROM newest n JOIN settled s USING (order_id)
 )
 SELECT p.order_month, d.region, p.final_status, CAST(count(*) AS BIGINT) AS orders,
        {_half_up('sum(p.latency)', 'count(*)', 2)} AS avg_latency_days,
@@ -813,6 +815,132 @@ GROUP BY 1, 2, 3
 """
 
 
+PLAN_HISTORY = """
+plan_versions AS (
+  SELECT contractor_id, _loaded_at, plan_type FROM stg_contractors
+  QUALIFY row_number() OVER (PARTITION BY contractor_id, _loaded_at ORDER BY contractor_name DESC NULLS LAST,
+      region DESC NULLS LAST, plan_type DESC NULLS LAST) = 1
+),
+plan_starts AS (
+  SELECT v.contractor_id, v.plan_type, v._loaded_at AS valid_from FROM plan_versions v
+  WHERE NOT EXISTS (
+    SELECT 1 FROM plan_versions p
+    WHERE p.contractor_id = v.contractor_id AND p.plan_type IS NOT DISTINCT FROM v.plan_type
+      AND p._loaded_at = (SELECT max(q._loaded_at) FROM plan_versions q
+                          WHERE q.contractor_id = v.contractor_id AND q._loaded_at < v._loaded_at))
+),
+plan_history AS (
+  SELECT s.contractor_id, s.plan_type, s.valid_from, min(n.valid_from) AS valid_to
+  FROM plan_starts s LEFT JOIN plan_starts n ON n.contractor_id = s.contractor_id AND n.valid_from > s.valid_from
+  GROUP BY ALL
+)"""
+
+CONTRACTOR_PLAN_HISTORY = _with(STG_CONTRACTORS, PLAN_HISTORY) + "SELECT *, valid_to IS NULL AS is_current FROM plan_history"
+
+SPEND_BY_PLAN_WHEN_ORDERED = _with(*BASE, PLAN_HISTORY) + """
+, placed AS (
+  SELECT f.*, (
+    SELECT h.plan_type FROM plan_history h
+    WHERE h.contractor_id = f.contractor_id
+    ORDER BY h.valid_from <= timezone('UTC', f.created_at) DESC,
+             CASE WHEN h.valid_from <= timezone('UTC', f.created_at) THEN -epoch_us(h.valid_from) ELSE epoch_us(h.valid_from) END
+    LIMIT 1) AS plan_type
+  FROM fct_orders f WHERE f.is_completed AND f.created_at IS NOT NULL
+)
+SELECT created_month, plan_type, CAST(count(*) AS BIGINT) AS order_count,
+       CAST(count(DISTINCT contractor_id) AS BIGINT) AS contractor_count,
+       CAST(sum(order_total_amount) AS DECIMAL(18,2)) AS total_spend
+FROM placed GROUP BY created_month, plan_type
+"""
+
+NEWEST_ORDER_FIRST = (
+    "_loaded_at DESC, contractor_id DESC NULLS LAST, created_at DESC NULLS LAST, status DESC NULLS LAST, total_amount DESC"
+)
+CLOSED_MONTH_RESTATEMENT = _with(STG_ORDERS) + f"""
+, months AS (
+  SELECT DISTINCT created_month AS month, timezone('UTC', created_month + INTERVAL 1 MONTH + INTERVAL 1 DAY) AS closes
+  FROM stg_orders WHERE created_month IS NOT NULL
+), closed AS (
+  SELECT m.month, o.* FROM months m JOIN stg_orders o ON o._loaded_at < m.closes
+  QUALIFY row_number() OVER (PARTITION BY m.month, o.order_id ORDER BY {NEWEST_ORDER_FIRST}) = 1
+), newest AS (
+  SELECT * FROM stg_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {NEWEST_ORDER_FIRST}) = 1
+), both_states AS (
+  SELECT created_month, order_id, c.total_amount AS closed, n.total_amount AS current
+  FROM (SELECT * FROM closed WHERE is_completed AND created_month = month) c
+  FULL JOIN (SELECT * FROM newest WHERE is_completed AND created_month IS NOT NULL) n USING (created_month, order_id)
+)
+SELECT created_month, CAST(coalesce(sum(closed), 0) AS DECIMAL(18,2)) AS closed_revenue,
+       CAST(coalesce(sum(current), 0) AS DECIMAL(18,2)) AS current_revenue,
+       CAST(coalesce(sum(current), 0) - coalesce(sum(closed), 0) AS DECIMAL(18,2)) AS restatement,
+       count(*) FILTER (WHERE closed IS NULL) AS orders_added, count(*) FILTER (WHERE current IS NULL) AS orders_removed
+FROM both_states GROUP BY created_month
+"""
+
+REVENUE_MOVEMENTS = _with(*BASE) + f"""
+, monthly AS (
+  SELECT contractor_id, created_month AS month, sum(order_total_amount) AS revenue FROM fct_orders
+  WHERE is_completed AND created_date <= {AS_OF} GROUP BY ALL
+), calendar AS (
+  SELECT CAST(unnest(generate_series((SELECT min(month) FROM monthly), date_trunc('month', {AS_OF}), INTERVAL 1 MONTH)) AS DATE) AS month
+), grid AS (
+  SELECT c.month, k.contractor_id, coalesce(now.revenue, 0) AS now, coalesce(before.revenue, 0) AS before,
+         EXISTS (SELECT 1 FROM monthly e WHERE e.contractor_id = k.contractor_id AND e.month < c.month AND e.revenue > 0) AS known
+  FROM calendar c CROSS JOIN (SELECT DISTINCT contractor_id FROM monthly) k
+  LEFT JOIN monthly now ON now.contractor_id = k.contractor_id AND now.month = c.month
+  LEFT JOIN monthly before ON before.contractor_id = k.contractor_id AND before.month = c.month - INTERVAL 1 MONTH
+)
+SELECT month AS created_month, sum(before) AS opening_revenue,
+       coalesce(sum(now) FILTER (WHERE NOT known), 0) AS new_revenue,
+       coalesce(sum(now) FILTER (WHERE known AND before = 0), 0) AS returned_revenue,
+       coalesce(sum(now - before) FILTER (WHERE before > 0 AND now > before), 0) AS expansion,
+       coalesce(sum(before - now) FILTER (WHERE now > 0 AND now < before), 0) AS contraction,
+       coalesce(sum(before) FILTER (WHERE now = 0), 0) AS lost_revenue,
+       sum(now) AS closing_revenue
+FROM grid GROUP BY month
+"""
+
+JOB_RELIABILITY = f"""
+WITH runs AS (
+  SELECT job_name, run_id, CAST(date_trunc('month', timezone('UTC', min(ts))) AS DATE) AS month,
+         coalesce(bool_or(starts_with(message, 'Job failed: ')), false) AS failed,
+         (SELECT max(elapsed_ms) FROM job_metrics m WHERE m.job_name = l.job_name AND m.run_id = l.run_id) AS run_ms
+  FROM job_log l GROUP BY job_name, run_id
+), causes AS (
+  SELECT DISTINCT job_name, run_id, regexp_extract(message, '^Job failed: ([^\\r\\n]*)', 1) AS cause
+  FROM job_log WHERE starts_with(message, 'Job failed: ')
+), ranked AS (
+  SELECT job_name, month, cause FROM causes JOIN runs USING (job_name, run_id) GROUP BY job_name, month, cause
+  QUALIFY row_number() OVER (PARTITION BY job_name, month ORDER BY count(*) DESC, cause) = 1
+)
+SELECT job_name, month, CAST(count(*) AS BIGINT) AS runs, CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS failed_runs,
+       {_half_up('100 * count(*) FILTER (WHERE failed)', 'count(*)', 1)} AS failure_rate_pct,
+       any_value(cause) AS top_cause, count(*) FILTER (WHERE run_ms > 3600000) AS runaway_runs,
+       avg(run_ms) AS avg_run_ms, CAST(coalesce(sum(run_ms) FILTER (WHERE failed), 0) AS BIGINT) AS lost_ms
+FROM runs LEFT JOIN ranked USING (job_name, month) GROUP BY job_name, month
+"""
+
+
+def _figures(report: str, item: str, sql: str, metrics: list[str]) -> str:
+    """One row per row of a report and numeric column."""
+    return " UNION ALL ".join(
+        f"SELECT '{report}' AS report, {item} AS item, '{m}' AS metric, CAST({m} AS DECIMAL(18,2)) AS value FROM ({sql})"
+        for m in metrics
+    )
+
+
+METRICS_REPORT = " UNION ALL ".join([
+    _figures("mrr_trend", "month", MRR_TREND, ["mrr", "mrr_growth_pct", "active_contractors", "order_count", "avg_order_value"]),
+    _figures("regional_aov", "region", REGIONAL_AOV, [
+        "contractor_count", "total_orders", "total_spend", "avg_order_value", "min_order_value", "max_order_value",
+    ]),
+    _figures("retention_by_plan", "plan_type", RETENTION_BY_PLAN, [
+        "cohort_size", "retention_30d_pct", "retention_60d_pct", "retention_90d_pct",
+    ]),
+    _figures("lapsed_contractors", "contractor_id", LAPSED_CONTRACTORS, ["days_since_last_order"]),
+])
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose result is fixed."""
     return {
@@ -882,4 +1010,10 @@ def oracle_queries() -> dict[str, str]:
         "churn_feature_backfill": CHURN_FEATURE_BACKFILL,
         "raw_schema_crawl": RAW_SCHEMA_CRAWL,
         "order_status_latency": ORDER_STATUS_LATENCY,
+        "contractor_plan_history": CONTRACTOR_PLAN_HISTORY,
+        "spend_by_plan_when_ordered": SPEND_BY_PLAN_WHEN_ORDERED,
+        "closed_month_restatement": CLOSED_MONTH_RESTATEMENT,
+        "revenue_movements": REVENUE_MOVEMENTS,
+        "job_reliability_report": JOB_RELIABILITY,
+        "metrics_report_run": METRICS_REPORT,
     }

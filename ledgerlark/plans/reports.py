@@ -10,9 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlark.operators import arrivals, marts, metrics, quality
+from ledgerlark.operators import arrivals, history, marts, metrics, quality
 from ledgerlark.plans.sinks import publish_table
-from ledgerlark.plans.warehouse import Warehouse, store_fct_orders
+from ledgerlark.plans.tables import Store, StoredTable
+from ledgerlark.plans.warehouse import FACT_PARTITION, Warehouse, store_fct_orders
 from ledgerlark.session import new_run_folder
 from ledgerlark.sources.raw import FEED_COLUMNS, RawTables
 
@@ -210,3 +211,52 @@ def order_status_latency_job(spark: SparkSession, folder: str) -> DataFrame:
 def product_spend_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     return metrics.product_spend_concentration(w.stg_order_items, w.fct_orders)
+
+
+# ------------------------------------------------------- reports over earlier states
+
+
+def contractor_plan_history_report(spark: SparkSession, folder: str) -> DataFrame:
+    return history.contractor_plan_history(_wh(spark, folder).stg_contractors)
+
+
+def spend_by_plan_report(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return history.spend_by_plan_when_ordered(w.fct_orders, history.contractor_plan_history(w.stg_contractors))
+
+
+def closed_month_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
+    return history.closed_month_restatement(_wh(spark, folder).stg_orders)
+
+
+def revenue_movements_report(spark: SparkSession, folder: str) -> DataFrame:
+    return history.revenue_movements(_wh(spark, folder).fct_orders)
+
+
+# --------------------------------------------------------- reports over stored models
+
+
+def store_report_models(w: Warehouse, root: str) -> None:
+    """Store the order fact and the contractor dimension built from it as one new version."""
+    store = Store(w.spark, root)
+    schemas = {"fct_orders": w.fct_orders.schema.json()}
+    written = {"fct_orders": store.write("fct_orders", w.fct_orders, FACT_PARTITION)}
+    fct = StoredTable(w.spark, root, "fct_orders").read_folders(written["fct_orders"], w.fct_orders.schema)
+    dim = marts.dim_contractors(w.stg_contractors, fct, w.as_of)
+    schemas["dim_contractors"] = dim.schema.json()
+    written["dim_contractors"] = store.write("dim_contractors", dim, None)
+    store.publish(schemas, written, {})
+
+
+def stored_metrics_report(spark: SparkSession, root: str) -> DataFrame:
+    """All figures of the four business reports from one version of the stored fact and dimension."""
+    fct, dim = StoredTable(spark, root, "fct_orders"), StoredTable(spark, root, "dim_contractors")
+    dim.store = fct.store  # so that a version published just now can't come between the two
+    return metrics.metrics_report(fct.read(), dim.read())
+
+
+def metrics_report_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the models of a tables folder, then report from what is stored."""
+    root = root or new_run_folder(spark, "metrics_report")
+    store_report_models(_wh(spark, folder), root)
+    return stored_metrics_report(spark, root)

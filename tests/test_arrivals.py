@@ -34,3 +34,12 @@ def test_order_status_latency(spark):
     assert rows[("west", "completed")]["avg_latency_days"] == 3.0
     assert rows[("west", "cancelled")]["avg_latency_days"] == 1.0
     assert ("east", "completed") not in rows
+
+
+def test_latency_runs_to_the_first_settled_load_after_pending(spark):
+    # Made up for the test: settled, reopened and settled again; then a status that settles nothing.
+    o = orders(spark, [("O1", "C1", "2024-01-01 10:00:00", s, "1.00", d) for d, s in enumerate(["completed", "pending", "completed", "refunded"])])
+    c = contractors(spark, [("C1", "A", "West", "starter", "2023-01-01")])
+    w = Warehouse(spark, feeds={"order_feed": o, "order_items": items(spark, []), "contractors": c})
+    [row] = arrivals.order_status_latency(w.stg_orders, w.dim_contractors).collect()
+    assert (row["final_status"], row["orders"], row["avg_latency_days"]) == ("completed", 1, 1.0)

@@ -70,6 +70,12 @@ JOBS = {
     "product_spend_concentration": reports.product_spend_concentration_job,
     "raw_schema_crawl": staging.crawl_raw_tables,
     "order_status_latency": reports.order_status_latency_job,
+    "contractor_plan_history": reports.contractor_plan_history_report,
+    "spend_by_plan_when_ordered": reports.spend_by_plan_report,
+    "closed_month_restatement": reports.closed_month_restatement_report,
+    "revenue_movements": reports.revenue_movements_report,
+    "job_reliability_report": operations.job_reliability_report,
+    "metrics_report_run": reports.metrics_report_run,
 }
 
 def _folders():
