@@ -61,7 +61,6 @@ def upsert(
     batch: DataFrame,
     key: str = "order_id",
     partition_by: str = "created_month",
-    replaced_partitions: list | None = None,
     read_back: bool = True,
     notes: dict | None = None,
 ) -> DataFrame | None:
@@ -74,10 +73,8 @@ def upsert(
     merged again with what that one left. A batch with a repeated key is rejected before
     anything is written. Upserting the same batch twice equals doing it once.
 
-    ``replaced_partitions`` may name the partitions that hold the target rows
-    being replaced, when the caller knows them; the target is then not
-    scanned to find them. ``notes`` are stored with the merged rows. With
-    ``read_back=False`` nothing is returned.
+    ``notes`` are stored with the merged rows. With ``read_back=False`` nothing
+    is returned.
     """
     batch = batch.persist()
     try:
@@ -94,52 +91,40 @@ def upsert(
             raise DuplicateKeyError(f"batch repeats a value of {key}")
         parts = set(stats["parts"]) | ({None} if stats["null_part"] else set())
         for attempt in range(UPSERT_ATTEMPTS):
+            table = StoredTable(spark, location, partition_by=partition_by)
+            if table.exists() and not parts and not notes:
+                break
             try:
-                _merge_batch(spark, location, batch, key, partition_by, parts, replaced_partitions, notes)
+                merge_checked_batch(table, batch, key, parts | _replaced_partitions(table, batch, key), notes)
                 break
             except CommitConflict:
                 if attempt == UPSERT_ATTEMPTS - 1:
                     raise
-                replaced_partitions = None  # the other writer may have moved rows
         return StoredTable(spark, location, partition_by=partition_by).read() if read_back else None
     finally:
         batch.unpersist()
 
 
-def _merge_batch(
-    spark: SparkSession,
-    location: str,
-    batch: DataFrame,
-    key: str,
-    partition_by: str,
-    batch_parts: set,
-    replaced_partitions: list | None,
-    notes: dict | None,
-) -> None:
-    """Merge a checked batch into the table as it is now; a conflict means it has changed since."""
-    table = StoredTable(spark, location, partition_by=partition_by)
+def merge_checked_batch(table: StoredTable, batch: DataFrame, key: str, touched: set, notes: dict | None = None) -> None:
+    """Merge a batch whose keys are known to be unique into a partitioned table.
+
+    ``touched`` names the partitions that hold a row of the batch or one that it
+    replaces. Raises :class:`CommitConflict` when the table has changed since it
+    was opened.
+    """
     if not table.exists():
         table.replace_partitions(batch, [], notes)
         return
-    if not batch_parts and not notes:
-        return
-    target = table.read()
-    batch_keys = batch.select(key).distinct()
-    if replaced_partitions is None:
-        # Partition values compare as their folder text; one per month or date.
-        replaced = target.join(batch_keys, key, "left_semi").select(F.col(partition_by).cast("string"))
-        replaced_partitions = [row[0] for row in replaced.distinct().collect()]
-    touched = list(batch_parts | {None if v is None else str(v) for v in replaced_partitions})
-    kept = target.where(_in_partitions(partition_by, touched)).join(batch_keys, key, "left_anti")
-    table.replace_partitions(kept.unionByName(batch.select(*target.columns)), touched, notes)
-
-
-def _in_partitions(column: str, values: list):
-    non_null = [v for v in values if v is not None]
-    cond = F.col(column).isin(non_null) if non_null else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
+    kept = table.read_partitions(touched).join(batch.select(key), key, "left_anti")
+    table.replace_partitions(kept.unionByName(batch), list(touched), notes)
+
+
+def _replaced_partitions(table: StoredTable, batch: DataFrame, key: str) -> set:
+    """Partitions of the stored rows that a batch replaces, as their folder text; one per month or date."""
+    if not table.exists():
+        return set()
+    replaced = table.read().join(batch.select(key), key, "left_semi").select(F.col(table.partition_by).cast("string"))
+    return {row[0] for row in replaced.distinct().collect()}
 
 
 def append_feature_snapshots(spark: SparkSession, features: DataFrame, store: str) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.parse import drop_date, trim_spaces
 from ledgerlark.operators import cleaning, marts
-from ledgerlark.plans.sinks import publish_table, upsert
-from ledgerlark.plans.tables import StoredTable
+from ledgerlark.plans.sinks import merge_checked_batch, publish_table, upsert
+from ledgerlark.plans.tables import NULL_PARTITION, StoredTable
 from ledgerlark.session import new_run_folder, use_utc
 from ledgerlark.sources.raw import RawTables
 
@@ -294,35 +294,37 @@ def fact_rows_by_drop_date(stg_orders: DataFrame, stg_items: DataFrame) -> DataF
     )
 
 
-def fct_orders_drop_replay(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def replay_drops(w: Warehouse, location: str) -> DataFrame:
     """Replay order and line drops date by date through upserts, as daily builds would.
 
     At each drop date the orders with a header or line in that date's drops
     get their fact row as computed from all drops up to that date, upserted
-    into the fact left by the previous date. All dates' rows are computed in
-    one distributed pass and cached; each step then upserts its own slice.
+    into the fact left by the previous date. All dates' rows are computed and
+    stored in one distributed pass, a folder per date. That pass also makes their
+    keys unique per date and tells which months each date touches, so a step
+    reads its own folder and those months only.
     """
-    use_utc(spark)
-    w = Warehouse(spark, folder)
-    location = location or new_run_folder(spark, "fct_replay")
+    spark = w.spark
     by_order = Window.partitionBy("order_id").orderBy("drop_date")
+    # Folder names of months, that of a missing one included.
+    month = F.coalesce(F.col(FACT_PARTITION).cast("string"), F.lit(NULL_PARTITION))
     rows = (
         fact_rows_by_drop_date(w.stg_orders, w.stg_order_items)
-        .withColumn("_had_row", F.lag(F.lit(True)).over(by_order).isNotNull())
-        .withColumn("_previous_month", F.lag(FACT_PARTITION).over(by_order))
-        .cache()
+        .withColumn("_months", F.array_compact(F.array(month, F.lag(month).over(by_order))))
     )
-    # Months holding each date's replaced rows, known from the previous state of
-    # each order: at most a few months per drop date.
-    replaced: dict[dt.date, set] = {}
-    for r in rows.where("_had_row").select("drop_date", "_previous_month").distinct().collect():
-        replaced.setdefault(r[0], set()).add(r[1])
-    dates = sorted(r[0] for r in rows.select("drop_date").distinct().collect())
-    for day in dates:
-        batch = rows.where(F.col("drop_date") == F.lit(day)).drop("drop_date", "_had_row", "_previous_month")
-        upsert(
-            spark, location, batch, "order_id", FACT_PARTITION,
-            replaced_partitions=list(replaced.get(day, ())), read_back=False,
-        )
-    rows.unpersist()
-    return StoredTable(spark, location, partition_by=FACT_PARTITION).read()
+    batches = new_run_folder(spark, "fct_replay_batches") + "/batches"
+    rows.repartition("drop_date").write.partitionBy("drop_date").parquet(batches)
+    stored = spark.read.schema(rows.schema).parquet(batches)
+    # One row per drop date, with a few months each.
+    touched = stored.select("drop_date", F.explode("_months").alias("month")).groupBy("drop_date").agg(F.collect_set("month"))
+    batch_schema = rows.drop("drop_date").schema
+    fact = StoredTable(spark, location, partition_by=FACT_PARTITION)
+    for day, months in sorted(touched.collect()):
+        batch = spark.read.schema(batch_schema).parquet(f"{batches}/drop_date={day}").drop("_months")
+        merge_checked_batch(fact, batch, "order_id", {None if m == NULL_PARTITION else m for m in months})
+    return fact.read()
+
+
+def fct_orders_drop_replay(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The order fact after the last drop of a tables folder, built one drop date at a time."""
+    return replay_drops(Warehouse(spark, folder), location or new_run_folder(spark, "fct_replay"))
