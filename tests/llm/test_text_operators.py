@@ -144,8 +144,30 @@ def test_names_of_elements_do_not_hide_an_article():
         '<section id="related-work"><p>Earlier work</p></section><div class="widget"><article>Inner</article></div>'
         '<div class="wide ad">Buy</div><div id="comments"><article class="comment">nice</article></div></main></div>'
     )
-    assert pages.page_lines(page) == ["Search", "Earlier work", "Inner"]
-    assert pages.page_lines('<div class="site_footer">f</div><div id="search-algorithms">Sorting</div>') == ["Sorting"]
+    assert pages.page_lines(page) == (["Search", "Earlier work", "Inner"], True)
+    assert pages.page_lines('<div class="site_footer">f</div><div id="search-algorithms">Sorting</div>') == (["Sorting"], False)
+    assert pages.page_lines("<p>a super<wbr>man<br>and<img src=x>roid") == (["a superman android"], False)
+
+
+def test_pages_that_mark_no_article_or_only_a_teaser(spark):
+    """Made-up site: its frame goes, also where versions and near copies of a page lie next to it."""
+    frame = "<div>Our shop</div>{}<div>Call us</div>"
+    story = "<p>{0} was opened by the mayor.</p><p>{0} is long, and many people came to see it.</p>"
+    dated = story.format("The bridge") + "<p>Seen on day {}</p>"
+    bodies = {
+        "/a": story.format("The arena") + "<article>Read on</article>",
+        "/bridge": dated.format(1),
+        "/bridge?from=feed": dated.format(2),
+        "/bridge-copy": dated.format(3),
+        "/castle": story.format("The castle"),
+    }
+    rows = [(n, "http://c.example" + path, frame.format(body)) for n, (path, body) in enumerate(bodies.items())]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    kept = {r.page_id: r.text.split("\n") for r in found}
+    for n, name in enumerate(["The arena", "The bridge", "The bridge", "The bridge", "The castle"]):
+        assert kept[n][:2] == [f"{name} was opened by the mayor.", f"{name} is long, and many people came to see it."]
+        assert not {"Our shop", "Call us"} & set(kept[n])
+    assert [kept[n][2:] for n in (1, 2, 3)] == [["Seen on day 1"], ["Seen on day 2"], ["Seen on day 3"]]
 
 
 def test_digest_of_no_spans_is_that_of_an_empty_text(spark, tables_root):
