@@ -114,11 +114,7 @@ def _profile_spine(dim: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
 
 def order_days(fct: DataFrame) -> DataFrame:
     """One row per contractor and order day with counts, completed spend and
-    the squared gap to the contractor's previous completed day.
-
-    The window runs over distinct order days of one contractor, so its size is
-    bounded by the calendar whatever the order volume.
-    """
+    the squared gap to the contractor's previous completed day."""
     completed = F.col("is_completed")
     days = (
         fct.where(F.col("created_date").isNotNull())
@@ -130,6 +126,15 @@ def order_days(fct: DataFrame) -> DataFrame:
             F.count(F.when(F.col("is_cancelled"), 1)).alias("n_cancel"),
         )
     )
+    return with_gaps(days)
+
+
+def with_gaps(days: DataFrame) -> DataFrame:
+    """Day totals with ``gap_sq``, the squared days since the contractor's previous completed day.
+
+    The window runs over distinct order days of one contractor, so its size is
+    bounded by the calendar whatever the order volume.
+    """
     earlier = Window.partitionBy("contractor_id").orderBy("created_date").rowsBetween(Window.unboundedPreceding, -1)
     previous_done = F.max(F.when(F.col("n_done") > 0, F.col("created_date"))).over(earlier)
     gap = F.datediff(F.col("created_date"), previous_done).cast("bigint")
