@@ -6,8 +6,8 @@ timestamps parse, truncate and print the same on every executor.
 Jobs that store intermediate or published tables write under the shared
 folder the cluster names in ``spark.checkpoint.dir``. When a session has no
 such folder (a laptop or a unit test), one is made under the system temp
-folder and registered on the session, so that later jobs in the same session
-find it.
+folder and registered on the Spark context, so that later jobs in the same
+session find it.
 """
 
 from __future__ import annotations
@@ -41,7 +41,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="ledgerlark-")
-        spark.conf.set(CHECKPOINT_KEY, folder)
         spark.sparkContext.setCheckpointDir(folder)
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
