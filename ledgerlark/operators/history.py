@@ -52,7 +52,8 @@ def spend_by_plan_when_ordered(fct: DataFrame, history: DataFrame, shares: int =
     An order from before the first period takes that period's plan. A
     contractor's periods travel as one short list, a copy for each of the
     ``shares`` its orders are split into, so no task gets all orders of a large
-    account.
+    account. The copies grow with the contractors, so they are shuffled and never
+    gathered for a broadcast.
     """
     period = F.struct("valid_from", "plan_type")
     plans = history.groupBy("contractor_id").agg(F.sort_array(F.collect_list(period)).alias("periods"))
@@ -64,7 +65,7 @@ def spend_by_plan_when_ordered(fct: DataFrame, history: DataFrame, shares: int =
     begun = F.filter("periods", lambda p: p.valid_from <= F.col("created_at"))
     plan = F.coalesce(F.try_element_at(begun, F.lit(-1)), F.try_element_at("periods", F.lit(1))).plan_type
     per_contractor = (
-        orders.join(plans, ["contractor_id", "share"], "left")
+        orders.join(plans.hint("merge"), ["contractor_id", "share"], "left")
         .groupBy("created_month", plan.alias("plan_type"), "contractor_id")
         .agg(F.count("*").alias("orders"), F.sum("order_total_amount").alias("spend"))
     )

@@ -2,7 +2,9 @@
 
 import os
 
-from ledgerlark.operators import metrics
+from helpers import completed
+
+from ledgerlark.operators import history, metrics
 from ledgerlark.plans import churn, reports
 from ledgerlark.plans.warehouse import Warehouse, store_fct_orders
 
@@ -39,3 +41,14 @@ def test_raw_scan_reads_only_needed_columns(spark, tables_root):
     assert "order_items" not in plan
     order_scan = [line for line in plan.split("\n") if "order_feed.parquet" in line][0]
     assert "po_number" not in order_scan
+
+
+def _small_warehouse(spark) -> Warehouse:
+    o, i, c = completed(spark, [("O1", "C1", "2024-01-05", "completed"), ("O2", "C2", "2024-01-06", "completed")])
+    return Warehouse(spark, feeds={"order_feed": o, "order_items": i, "contractors": c})
+
+
+def test_plan_periods_are_not_broadcast(spark):
+    w = _small_warehouse(spark)
+    plan = _plan(history.spend_by_plan_when_ordered(w.fct_orders, history.contractor_plan_history(w.stg_contractors)))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
