@@ -89,14 +89,17 @@ def check_negative_counts(fct: DataFrame) -> DataFrame:
 def fct_order_errors(fct: DataFrame, dim: DataFrame, now: dt.datetime = DEFAULT_CHECK_TIME) -> DataFrame:
     """The ten blocking fact checks as one ``(failing_key, test_name)`` table.
 
-    Nine row-level checks run in one projection over the fact joined once to
-    the dimension's keys; duplicates come from one keyed aggregate. A null
-    contractor id fails both the null check and the dimension check.
+    All checks run in one projection over the fact joined once to the
+    dimension's keys. Rows are numbered per order id, and the second one reports
+    a duplicate: this takes a sort, which can spill, and no table of all ids in
+    memory. A null contractor id fails both the null check and the dimension check.
     """
     keys = dim.select(F.col("contractor_id").alias("_dim_key")).where(F.col("_dim_key").isNotNull()).distinct()
-    flagged = fct.join(keys, fct["contractor_id"] == keys["_dim_key"], "left")
+    copy = F.row_number().over(Window.partitionBy("order_id").orderBy("order_id"))
+    flagged = fct.withColumn("_copy", copy).join(keys, F.col("contractor_id") == F.col("_dim_key"), "left")
     status = F.col("status")
     row_checks: list[tuple[str, Column]] = [
+        ("duplicate_order_id", F.col("_copy") == 2),
         ("null_order_id", F.col("order_id").isNull()),
         ("null_contractor_id", F.col("contractor_id").isNull()),
         ("missing_contractor_in_dim", F.col("_dim_key").isNull()),
@@ -111,16 +114,7 @@ def fct_order_errors(fct: DataFrame, dim: DataFrame, now: dt.datetime = DEFAULT_
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in row_checks]),
         lambda x: x.isNotNull(),
     )
-    row_failures = flagged.select(
-        F.col("order_id").alias("failing_key"), F.explode(failed).alias("test_name")
-    )
-    duplicates = (
-        fct.groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(F.col("order_id").alias("failing_key"), F.lit("duplicate_order_id").alias("test_name"))
-    )
-    return duplicates.unionByName(row_failures)
+    return flagged.select(F.col("order_id").alias("failing_key"), F.explode(failed).alias("test_name"))
 
 
 def warn_amount_discrepancy(fct: DataFrame, tolerance: str = "0.01") -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 from helpers import completed
 
-from ledgerlark.operators import history, metrics
+from ledgerlark.operators import history, metrics, quality
 from ledgerlark.plans import churn, reports
 from ledgerlark.plans.warehouse import Warehouse, store_fct_orders
 
@@ -52,3 +52,12 @@ def test_plan_periods_are_not_broadcast(spark):
     w = _small_warehouse(spark)
     plan = _plan(history.spend_by_plan_when_ordered(w.fct_orders, history.contractor_plan_history(w.stg_contractors)))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_fact_errors_hold_no_table_of_all_orders(spark):
+    fct = spark.range(3).selectExpr(
+        "string(id) order_id", "'C1' contractor_id", "now() created_at", "'completed' status", "true is_completed",
+        "1.0 order_total_amount", "1L line_item_count", "1L total_units",
+    )
+    plan = _plan(quality.fct_order_errors(fct, spark.createDataFrame([("C1",)], "contractor_id string")))
+    assert plan.count("Range (") == 1 and "HashAggregate(keys=[order_id" not in plan
