@@ -229,7 +229,12 @@ def _features(
     spine = _profile_spine(dim, dates)
     needs_orders = any(c not in PROFILE_COLUMNS for c in columns)
     if needs_orders:
-        spine = spine.join(_visible_stats(fct, dates, days), KEY_COLUMNS, "left")
+        stats = _visible_stats(fct, dates, days)
+        if len(_distinct_dates(dates)) == 1:
+            # The contractor alone is the key, so rows already dealt out by contractor stay where they are.
+            spine = spine.join(stats.drop("event_time"), "record_id", "left")
+        else:
+            spine = spine.join(stats, KEY_COLUMNS, "left")
     return spine.select(*KEY_COLUMNS, *_feature_columns(columns))
 
 

@@ -4,7 +4,7 @@ import os
 
 from helpers import completed
 
-from ledgerlark.operators import history, metrics, quality
+from ledgerlark.operators import features, history, metrics, quality
 from ledgerlark.plans import churn, reports
 from ledgerlark.plans.warehouse import Warehouse, store_fct_orders
 
@@ -61,3 +61,15 @@ def test_fact_errors_hold_no_table_of_all_orders(spark):
     )
     plan = _plan(quality.fct_order_errors(fct, spark.createDataFrame([("C1",)], "contractor_id string")))
     assert plan.count("Range (") == 1 and "HashAggregate(keys=[order_id" not in plan
+
+
+def test_one_snapshot_moves_no_rows_dealt_out_by_contractor(spark):
+    w = _small_warehouse(spark)
+    days, dim = features.order_days(w.fct_orders).persist(), w.dim_contractors.persist()
+    try:
+        days.count(), dim.count()
+        plan = _plan(features.churn_features(dim.hint("merge"), w.fct_orders, [features.DEFAULT_SNAPSHOTS[-1]], days))
+        assert "Exchange" not in plan.split("InMemoryRelation")[0]
+    finally:
+        days.unpersist()
+        dim.unpersist()
