@@ -10,6 +10,7 @@ the fitted coefficients passes through the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -59,9 +60,16 @@ def churn_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
 
 
 def train_churn_model(labelled: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit the pipeline on rows with a known label and a feature row."""
-    rows = labelled.where(F.col("churned").isNotNull() & F.col("feature_time").isNotNull())
-    return churn_pipeline(reg_param).fit(_prepared(rows).withColumn("label", F.col("churned").cast("double")))
+    """Fit the pipeline on rows with a known label and a feature row.
+
+    Most stages of the pipeline read the rows anew, so they are kept until it is fitted.
+    """
+    known = labelled.where(F.col("churned").isNotNull() & F.col("feature_time").isNotNull())
+    rows = _prepared(known).withColumn("label", F.col("churned").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return churn_pipeline(reg_param).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def latest_snapshots(features: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlark.operators import alarms, reliability, scoring
-from ledgerlark.plans.churn import churn_features_view, labelled_features
-from ledgerlark.session import use_utc
+from ledgerlark.operators.features import point_in_time_join
+from ledgerlark.plans.churn import churn_features_view
+from ledgerlark.session import new_run_folder, use_utc
 from ledgerlark.sources.raw import RawTables
 
 
@@ -24,6 +25,12 @@ def job_reliability_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on reviewed outcomes joined point-in-time to features; score each contractor's latest snapshot."""
-    model = scoring.train_churn_model(labelled_features(spark, folder))
-    return scoring.score_latest(model, churn_features_view(spark, folder))
+    """Train on reviewed outcomes joined point-in-time to features; score each contractor's latest snapshot.
+
+    The features are computed once and stored, since training and scoring both read them.
+    """
+    store = new_run_folder(spark, "churn_scoring") + "/features"
+    churn_features_view(spark, folder).write.parquet(store)
+    features = spark.read.parquet(store)
+    model = scoring.train_churn_model(point_in_time_join(RawTables(spark, folder).churn_outcomes, features))
+    return scoring.score_latest(model, features)
