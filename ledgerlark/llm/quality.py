@@ -9,7 +9,9 @@ two classes.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.llm.tables import read_table, text_or_empty
-
-#: Labelled documents that a model learns from at most, chosen by a hash of their key.
-SAMPLE_ROWS = 6000
-#: Preference pairs drawn from them.
-PAIRS = 30_000
+from ledgerlark.session import new_run_folder
+
+#: Documents of the larger class in a block, within which all good ones are compared with all bad ones.
+BLOCK_ROWS = 256
+#: Documents of the smaller class in a block, on average at least; all of them if there are fewer.
+LEAST_PARTNERS = 64
+#: The threshold's rank is exact to one in so many rows.
+QUANTILE_ACCURACY = 100_000
 PENALTY = 1e-3
 ROUNDS = 25
 
@@ -66,53 +71,103 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 7) -> QualityModel:
-    """Fit strengths to random (good, bad) pairs, by Newton steps on the logistic loss.
+def preference_blocks(rows: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """(good, bad): the features of all ``rows`` in blocks, each with documents of both classes.
 
-    The threshold lies at the quantile of strengths that leaves below it as large
-    a share of the sample as is labelled bad. With labels of one kind only there
-    is nothing to prefer; every document then gets that kind.
+    A document of the larger class is in one block. When the other class is much
+    smaller, its documents are in several blocks, so that none lacks partners.
     """
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-6
-    if good.all() or not good.any():
-        return QualityModel(centre, np.zeros(len(centre)), -30.0 if good.all() else 30.0)
-    scaled = (features - centre) / spread
-    random = np.random.default_rng(seed)
-    better = random.choice(np.flatnonzero(good), PAIRS)
-    worse = random.choice(np.flatnonzero(~good), PAIRS)
-    difference = scaled[better] - scaled[worse]
-    weights = np.zeros(difference.shape[1])
+    n_blocks = math.ceil(max(n_good, n_bad) / BLOCK_ROWS)
+    copies = min(n_blocks, math.ceil(n_blocks * LEAST_PARTNERS / min(n_good, n_bad)))
+    n_copies = F.when(F.col("good") == (n_good < n_bad), copies).otherwise(1)
+    placed = rows.select("good", "features", "draw", F.explode(F.sequence(F.lit(0), n_copies - 1)).alias("copy"))
+    return (
+        placed.groupBy(F.expr(f"pmod(pmod(draw, {n_blocks}) + copy, {n_blocks})").alias("block"))
+        .agg(*(F.sort_array(F.collect_list(F.when(is_in, F.col("features")))).alias(name)
+               for name, is_in in (("good", F.col("good")), ("bad", ~F.col("good")))))
+        .select("good", "bad")
+    )
+
+
+def preference_sums(good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Over all pairs of a good and a bad row: their number, then slope and curvature of the logistic loss."""
+    lost = 1 / (1 + np.exp(np.clip((good @ weights)[:, None] - bad @ weights, -30, 30)))
+    curve = lost * (1 - lost)
+    slope = lost.sum(axis=1) @ good - lost.sum(axis=0) @ bad
+    mixed = good.T @ curve @ bad
+    own = (good.T * curve.sum(axis=1)) @ good + (bad.T * curve.sum(axis=0)) @ bad
+    return np.concatenate([[lost.size], slope, (own - mixed - mixed.T).ravel()])
+
+
+def sums_of_blocks(blocks: DataFrame, centre: np.ndarray, spread: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """:func:`preference_sums` over all ``blocks``; each task returns one row."""
+    width = len(weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + width + width * width)
+        for batch in batches:
+            for block in zip(batch["good"], batch["bad"], strict=True):
+                good, bad = (
+                    (rows.values.flatten().to_numpy().reshape(-1, width) - centre) / spread for rows in block
+                )
+                total += preference_sums(good, bad, weights)
+        yield pa.record_batch({"sums": pa.array([total], pa.list_(pa.float64()))})
+
+    parts = blocks.mapInArrow(add_up, "sums array<double>").toArrow()
+    return np.sum(parts["sums"].to_pylist(), axis=0)
+
+
+def fit_preferences(rows: DataFrame, store: str) -> QualityModel:
+    """Fit strengths to (good, bad) pairs of the stored ``rows`` (draw, good, features), by Newton steps.
+
+    Every row takes part and meets all rows of the other class in its block, so
+    the work grows with the rows and not with their square. The threshold lies
+    at the quantile of all strengths that leaves below it as large a share as is
+    labelled bad. With labels of one kind only there is nothing to prefer; every
+    document then gets that kind.
+    """
+    width = len(text_features(""))
+    columns = [F.col("features")[n] for n in range(width)]
+    n_good, n_rows, *moments = rows.agg(
+        F.count_if("good"), F.count("*"), *map(F.avg, columns), *map(F.stddev_pop, columns)
+    ).first()
+    if not n_rows:
+        raise ValueError("no document has a quality label")
+    centre, spread = np.array(moments[:width]), np.array(moments[width:]) + 1e-6
+    if n_good in (0, n_rows):
+        return QualityModel(centre, np.zeros(width), -30.0 if n_good else 30.0)
+    n_bad = n_rows - n_good
+    preference_blocks(rows, n_good, n_bad).write.parquet(f"{store}/blocks")
+    blocks = rows.sparkSession.read.parquet(f"{store}/blocks")
+    weights = np.zeros(width)
     for _ in range(ROUNDS):
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ lost / PAIRS - PENALTY * weights
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / PAIRS
-        weights += np.linalg.solve(curve + PENALTY * np.eye(len(weights)), slope)
-    strengths = np.sort(scaled @ weights)
-    n_bad = int((~good).sum())
-    return QualityModel(centre, weights / spread, float(strengths[n_bad - 1 : n_bad + 1].mean()))
+        n_pairs, *sums = sums_of_blocks(blocks, centre, spread, weights)
+        slope, curve = np.array(sums[:width]) / n_pairs, np.reshape(sums[width:], (width, width)) / n_pairs
+        step = np.linalg.solve(curve + PENALTY * np.eye(width), slope - PENALTY * weights)
+        weights += step
+        if np.abs(step).max() < 1e-6:
+            break
+    weights /= spread
+    products = F.zip_with("features", F.lit(weights.tolist()), lambda x, weight: x * weight)
+    strength = F.aggregate(products, F.lit(-float(centre @ weights)), lambda total, x: total + x)
+    around = [(n_bad - 0.5) / n_rows, (n_bad + 0.5) / n_rows]
+    between = rows.select(F.percentile_approx(strength, around, QUANTILE_ACCURACY)).first()[0]
+    return QualityModel(centre, weights, float(np.mean(between)))
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> QualityModel:
     """A model from ``labels`` (key, quality 0 or 1) and the texts of ``documents``.
 
-    At most SAMPLE_ROWS labelled documents are read, so the fit takes the same
-    memory at any size. Rows without a label or document are left out. An empty
-    sample is an error.
+    All labelled documents are learned from; only sums over them reach the
+    driver. Rows without a label or document are left out. No labelled document
+    at all is an error.
     """
-    chosen = (
-        labels.where(F.col("quality").isin(0, 1) & F.col(key).isNotNull())
-        .select(key, "quality")
-        .orderBy(F.xxhash64(key), "quality")
-        .limit(SAMPLE_ROWS)
-    )
-    texts = documents.select(key, text_or_empty("text").alias("text"))
-    sample = texts.join(F.broadcast(chosen), key).select("quality", features("text").alias("features"))
-    rows = sample.toArrow()
-    if not len(rows):
-        raise ValueError("no document has a quality label")
-    known = np.array(rows["features"].to_pylist())
-    order = np.lexsort(known.T)  # tasks may finish in any order; the fit must not depend on it
-    return fit_preferences(known[order], np.array(rows["quality"].to_pylist())[order] == 1)
+    known = labels.where(F.col("quality").isin(0, 1) & F.col(key).isNotNull()).select(key, (F.col("quality") == 1).alias("good"))
+    # Features first, so that a join of many labels moves them and not the texts.
+    described = documents.select(key, features(text_or_empty("text")).alias("features"))
+    store = new_run_folder(documents.sparkSession, "quality")
+    described.join(known, key).select(F.xxhash64(key).alias("draw"), "good", "features").write.parquet(f"{store}/features")
+    return fit_preferences(documents.sparkSession.read.parquet(f"{store}/features"), store)
 
 
 def features(text: str) -> Column:

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from ledgerlark.llm import bpe, decontaminate, licenses, pages, quality, secret_scan
 
@@ -125,6 +126,25 @@ def test_quality_is_learned_from_labels(spark):
         quality.learn_quality(frame, labels.where("false"))
 
 
+def test_every_labelled_document_takes_part_in_the_quality_model(spark):
+    """The only bad documents among many good ones all meet all of these, in whichever block they are."""
+    width = len(quality.text_features(""))
+    rows = spark.range(9000).select(
+        F.xxhash64("id").alias("draw"), (F.col("id") >= 3).alias("good"), F.array(*[F.col("id").cast("double")] * width).alias("features")
+    )
+    blocks = quality.preference_blocks(rows, 8997, 3).collect()
+    assert sorted(row[0] for block in blocks for row in block.good) == list(range(3, 9000))
+    assert len(blocks) > 30 and all([row[0] for row in block.bad] == [0, 1, 2] for block in blocks)
+
+
+def test_rare_labels_are_learned_from(spark):
+    """Made-up texts: a sample of some thousands would hold hardly any of the few bad ones."""
+    frame = spark.range(20_000).selectExpr("id as doc_id", "if(id % 2000 = 7, 'BUY!! NOW!! ', 'a calm line of text ') || id as text")
+    model = quality.learn_quality(frame, frame.selectExpr("doc_id", "int(doc_id % 2000 != 7) as quality"))
+    scored = quality.score_quality(frame, model)
+    assert scored.where("(score >= 0.5) != (doc_id % 2000 != 7)").count() == 0
+
+
 def test_page_text(spark):
     article = (
         '<html><header>Site</header><nav>menu</nav><div class="cookie-notice">ok?</div><article><header><h1>A &amp; B</h1>'
