@@ -1,12 +1,14 @@
 """Main text of web pages.
 
-Markup decides where it can: scripts, menus, forms, adverts, comments and the
-like go, and a marked article that holds most of what is left is the page's
-text. All other pages, those whose marked article is a mere teaser included, are
-compared with the page of the nearest URL on their host: the lines that both have
-in common, aligned by a longest common subsequence, are the site's frame and go
-too. Pages of one path (fetched again, or with another query) are versions of one
-page and not compared with each other.
+Scripts, menus, forms, adverts, comments and the like go by their markup. Every
+page is then compared with the page of the nearest URL on its host: the lines
+that both have in common, aligned by a longest common subsequence, are the site's
+frame, and what is left is the page's own. A marked article that holds most of
+the page's text, or most of its own text, is the story and stays whole, with the
+lines that it shares by chance. On all other pages, those whose marked article is
+a mere teaser included, the own lines are the text. Pages of one path (fetched
+again, or with another query) are versions of one page and not compared with each
+other.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from os.path import commonprefix
 
@@ -139,32 +142,45 @@ class PageReader(HTMLParser):
             self.block.append(data)
 
 
-def page_lines(html: str) -> tuple[list[str], bool]:
-    """The blocks of a page's article and true, or all of its blocks and false.
-
-    An article that holds less text than the rest of the page is a teaser.
-    """
+def page_blocks(html: str) -> tuple[list[str], list[bool]]:
+    """The blocks of a page, and for each whether a marked article holds it."""
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    article = [line for line, inside in reader.blocks if inside]
-    total = sum(len(line) for line, _ in reader.blocks)
-    if article and 2 * sum(map(len, article)) >= total:
-        return article, True
-    return [line for line, _ in reader.blocks], False
+    return [line for line, _ in reader.blocks], [inside for _, inside in reader.blocks]
+
+
+def story_lines(lines: list[str], inside: list[bool], own: Iterable[int]) -> tuple[list[str], bool]:
+    """The lines of a page's article and true, or those at its ``own`` places and false.
+
+    An article that holds less than half of the page's text, and less than half
+    of the text that is the page's own, is a teaser.
+    """
+    own = list(own)
+    for places in (range(len(lines)), own):
+        held = sum(len(lines[at]) for at in places if inside[at])
+        if held and 2 * held >= sum(len(lines[at]) for at in places):
+            return [line for line, is_in in zip(lines, inside) if is_in], True
+    return [lines[at] for at in own], False
+
+
+def page_lines(html: str) -> tuple[list[str], bool]:
+    """:func:`story_lines` of a page that is compared with no other."""
+    lines, inside = page_blocks(html)
+    return story_lines(lines, inside, range(len(lines)))
 
 
-def own_lines(lines: list[str], other: list[str]) -> list[str]:
-    """The lines of a page that a longest common subsequence with another page leaves.
+def own_lines(lines: list[int], other: list[int]) -> list[int]:
+    """Places of the lines, given as hashes, that a longest common subsequence with another page leaves.
 
     The n-th copy of a line is matched with the n-th copy on the other page, so
     each line has one partner and the alignment is a longest increasing run. A
     page that is wholly in the other one is its copy and keeps all lines.
     """
 
-    def numbered(page: list[str]) -> list[tuple[str, int]]:
-        seen: Counter[str] = Counter()
+    def numbered(page: list[int]) -> list[tuple[int, int]]:
+        seen: Counter[int] = Counter()
         return [(line, seen.update([line]) or seen[line]) for line in page]
 
     there = {line: at for at, line in enumerate(numbered(other))}
@@ -181,39 +197,46 @@ def own_lines(lines: list[str], other: list[str]) -> list[str]:
     while at >= 0:
         shared.add(at)
         at = before[at]
-    return [x for at, x in enumerate(lines) if at not in shared] or lines
+    return [at for at in range(len(lines)) if at not in shared] or list(range(len(lines)))
+
+
+@F.arrow_udf(StructType([StructField("lines", LINES), StructField("inside", ArrayType(BooleanType()))]))
+def read_blocks(pages: pa.Array) -> pa.Array:
+    kind = pa.struct([("lines", pa.list_(pa.string())), ("inside", pa.list_(pa.bool_()))])
+    read = (page_blocks(x.as_py()) for x in pages)
+    return pa.array(({"lines": lines, "inside": inside} for lines, inside in read), kind)
 
 
-@F.arrow_udf(StructType([StructField("lines", LINES), StructField("marked", BooleanType())]))
-def read_lines(pages: pa.Array) -> pa.Array:
-    kind = pa.struct([("lines", pa.list_(pa.string())), ("marked", pa.bool_())])
-    read = (page_lines(x.as_py()) for x in pages)
-    return pa.array(({"lines": lines, "marked": marked} for lines, marked in read), kind)
+@F.arrow_udf(LINES)
+def lines_of_single_pages(pages: pa.Array) -> pa.Array:
+    return pa.array((page_lines(x.as_py())[0] for x in pages), pa.list_(pa.string()))
 
 
-def unshared_with_nearest(path: str, lines: list[str], sides: list[dict]) -> list[str]:
-    """Lines less those shared with the side whose path has the longest start in common.
+def unshared_with_nearest(path: str, lines: list[str], codes: list[int], sides: list[dict]) -> list[int]:
+    """Places of lines not shared with the side whose path has the longest start in common.
 
     A side that leaves under half the text another one does is a near copy of
     the page, whose article it would take away, and gives way to that one.
     """
     near = sorted(sides, key=lambda side: -len(commonprefix([path, side["path"]])))
-    left = [own_lines(lines, side["lines"]) for side in near if side["lines"] != lines]
-    best = left[0] if left else lines
+    left = [own_lines(codes, side["codes"]) for side in near if side["codes"] != codes]
+    best = left[0] if left else list(range(len(lines)))
     for other in left[1:]:
-        if sum(map(len, other)) > 2 * sum(map(len, best)):
+        if sum(len(lines[at]) for at in other) > 2 * sum(len(lines[at]) for at in best):
             best = other
     return best
 
 
 @F.arrow_udf(LINES)
-def unshared_lines(path: pa.Array, lines: pa.Array, sides: pa.Array) -> pa.Array:
-    rows = zip(path.to_pylist(), lines.to_pylist(), sides.to_pylist(), strict=True)
-    return pa.array((unshared_with_nearest(*row) for row in rows), pa.list_(pa.string()))
+def lines_of_compared_pages(path: pa.Array, lines: pa.Array, inside: pa.Array, codes: pa.Array, sides: pa.Array) -> pa.Array:
+    found = []
+    for at, page, marks, hashes, others in zip(*(x.to_pylist() for x in (path, lines, inside, codes, sides)), strict=True):
+        found.append(story_lines(page, marks, unshared_with_nearest(at, page, hashes, others))[0])
+    return pa.array(found, pa.list_(pa.string()))
 
 
-def without_shared_lines(pages: DataFrame) -> DataFrame:
-    """(row, lines) of pages (row, host, path, lines), less the lines of the nearest page.
+def nearest_pages(pages: DataFrame) -> DataFrame:
+    """(host, path, sides): the neighbours of each path among ``pages`` (page_id, host, path, codes).
 
     One page stands for each path. They are sorted by host and path over many
     tasks, so a large host needs no single one. The first and last of each task
@@ -221,22 +244,21 @@ def without_shared_lines(pages: DataFrame) -> DataFrame:
     cuts fall.
     """
     place = ["host", "path"]
-    paths = pages.groupBy(*place).agg(F.min_by("lines", "row").alias("lines"))
+    paths = pages.groupBy(*place).agg(F.min_by("codes", F.struct("page_id", "codes")).alias("codes"))
     cut = paths.repartitionByRange(*place).withColumn("part", F.spark_partition_id()).checkpoint()
-    page = F.struct(*place, "lines")
+    page = F.struct(*place, "codes")
     edges = cut.groupBy("part").agg(
         F.max_by(page, F.struct(*place)).alias("last"), F.min_by(page, F.struct(*place)).alias("first")
     )
     guests = edges.selectExpr("inline(array(struct(part + 1 as part, last as p), struct(part - 1 as part, first as p)))")
-    both = cut.select("part", *place, "lines", F.lit(False).alias("guest")).union(
-        guests.select("part", *(f"p.{c}" for c in place), "p.lines", F.lit(True))
+    both = cut.select("part", *place, "codes", F.lit(False).alias("guest")).union(
+        guests.select("part", *(f"p.{c}" for c in place), "p.codes", F.lit(True))
     )
     order = Window.partitionBy("part").orderBy(*place)
     near = both.select(
         *place, "guest", F.array(F.lag(page).over(order), F.lead(page).over(order)).alias("sides")
     ).where("not guest")
-    near = near.select(*place, F.expr("filter(sides, s -> s.host = host)").alias("sides"))
-    return pages.join(near, place).select("row", unshared_lines("path", "lines", "sides").alias("lines"))
+    return near.select(*place, F.expr("filter(sides, s -> s.host = host)").alias("sides"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -247,22 +269,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     other columns are ignored.
     """
     shared_folder(pages.sparkSession)
-    read = pages.select("page_id", "url", read_lines(text_or_empty("html")).alias("read"))
-    # Stored, so that pages are read once and keep their row numbers.
-    read = read.select("page_id", "url", "read.*", F.monotonically_increasing_id().alias("row")).checkpoint()
-    alone = F.col("marked") | F.expr("try_parse_url(url, 'HOST') is null")
-    compared = without_shared_lines(
-        read.where(~alone).selectExpr(
-            "struct(row, page_id, url) as row",
-            "try_parse_url(url, 'HOST') as host",
-            "coalesce(try_parse_url(url, 'PATH'), '') as path",
-            "lines",
-        )
-    ).select("row.page_id", "row.url", "lines")
-    text = F.array_join("lines", "\n")
-    return read.where(alone).select("page_id", "url", "lines").union(compared).select(
-        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
+    placed = pages.select(
+        "page_id",
+        "url",
+        F.expr("try_parse_url(url, 'HOST')").alias("host"),
+        F.expr("coalesce(try_parse_url(url, 'PATH'), '')").alias("path"),
+        text_or_empty("html").alias("html"),
     )
+    # Only hashes of lines are sorted and stored; the texts are read again to meet their neighbours'.
+    read = placed.where("host is not null").select("page_id", "url", "host", "path", read_blocks("html").alias("read"))
+    read = read.selectExpr("page_id", "url", "host", "path", "read.*", "transform(read.lines, x -> xxhash64(x)) as codes")
+    near = nearest_pages(read.select("page_id", "host", "path", "codes"))
+    compared = read.join(near, ["host", "path"]).select(
+        "page_id", "url", lines_of_compared_pages("path", "lines", "inside", "codes", "sides").alias("lines")
+    )
+    single = placed.where("host is null").select("page_id", "url", lines_of_single_pages("html").alias("lines"))
+    text = F.array_join("lines", "\n")
+    return single.union(compared).select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

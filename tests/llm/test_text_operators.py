@@ -190,6 +190,19 @@ def test_pages_that_mark_no_article_or_only_a_teaser(spark):
     assert [kept[n][2:] for n in (1, 2, 3)] == [["Seen on day 1"], ["Seen on day 2"], ["Seen on day 3"]]
 
 
+def test_a_short_article_in_a_long_frame_is_kept_whole(spark):
+    """Made-up site whose frame is longer than its articles, which end alike."""
+    frame = "<p>" + "We sell garden chairs. " * 9 + "</p>{}<p>Call us</p>"
+    rows = [
+        (n, f"http://d.example/{name}", frame.format(f"<article><p>The {name} opened.</p><p>More soon.</p></article>"))
+        for n, name in enumerate(["arena", "bridge", "castle"])
+    ]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        n: f"The {name} opened.\nMore soon." for n, name in enumerate(["arena", "bridge", "castle"])
+    }
+
+
 def test_digest_of_no_spans_is_that_of_an_empty_text(spark, tables_root):
     row = secret_scan.document_secrets(spark, f"{tables_root}/sf0.001").where("spans = ''").first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
