@@ -9,8 +9,8 @@ added or left out before it.
 Near lines differ in at most two pieces, short ones in one word. So the lines,
 or halves of them, become equal when one piece is deleted from each. The hashes
 of all such variants are joined, the distance between the whole lines decides,
-and the earliest line stays. Most lines neither start nor end like any other one
-and are spared the variants.
+and the earliest line stays. Near lines have one of their longest pieces in
+common. Most lines share none with any other one and are spared the variants.
 """
 
 from __future__ import annotations
@@ -33,19 +33,34 @@ MAP_BITS = 2**27
 #: the same length on either side of a power of two meet at the shorter one's.
 ZERO_BITS = "array_distinct(transform(array(n_words, int(n_words * 0.9)), n -> greatest(0, length(bin(n)) - 4)))"
 
-#: Hashes of a line's first and last words. Lines of eight words meet shorter and longer ones.
-ENDS = """
-    flatten(transform(filter(array(2, 4), k -> if(k = 2, n_words <= 8, n_words >= 8)), k ->
-        array(xxhash64(k, 'first', slice(words, 1, k)), xxhash64(k, 'last', slice(reverse(words), 1, k)))))
+#: A line's pieces as text.
+PIECE_TEXTS = """
+    if(zero_bits = 0, filter(words, word -> word <> ''), filter(split(replace(array_join(transform(words,
+        word -> if(xxhash64(word) & (shiftleft(1L, zero_bits) - 1) = 0, concat(word, '\n'), word)), ' '), '\n ', '\n'), '\n'),
+        piece -> piece <> ''))
 """
 
 #: Hashes of a line's pieces, with the number of words in the last ten bits.
-PIECES = """
-    transform(
-        filter(split(array_join(transform(words,
-            word -> if(xxhash64(word) & (shiftleft(1L, zero_bits) - 1) = 0, concat(word, '\n'), word)), ' '), '\n ?'),
-            piece -> piece <> ''),
-        piece -> xxhash64(piece) & -1024L | least(length(piece) - length(replace(piece, ' ', '')) + 1, 1023L))
+PIECES = f"""
+    transform({PIECE_TEXTS}, piece ->
+        xxhash64(piece) & -1024L | least(length(piece) - length(replace(piece, ' ', '')) + 1, 1023L))
+"""
+
+#: A line's different pieces, the longest first, as they are the rarest; equally long ones by hash.
+BY_LENGTH = f"""
+    sort_array(array_distinct(transform({PIECE_TEXTS}, piece ->
+        shiftleft(least(length(piece), 1023L), 53) | shiftrightunsigned(xxhash64(piece), 11))), false)
+"""
+
+#: Keys of which near lines share one. Each line has at most two pieces that the other lacks, so the first
+#: piece that both have is among the first three of either. Of short lines, which lack one word at most, the first
+#: three words that both have are among the first four of either.
+KEYS = f"""
+    array_distinct(flatten(transform(
+        transform({ZERO_BITS}, zero_bits -> struct(zero_bits, slice({BY_LENGTH}, 1, 4) as longest)),
+        s -> if(s.zero_bits = 0,
+            array_append(transform(s.longest, word -> xxhash64(array_remove(s.longest, word))), xxhash64(slice(s.longest, 1, 3))),
+            slice(s.longest, 1, 3)))))
 """
 
 
@@ -104,17 +119,16 @@ def line_places(frame: DataFrame, least_words: int) -> DataFrame:
 
 
 def distinct_lines(places: DataFrame) -> DataFrame:
-    """(a, b, first, places, ends): each content once, with its first place and its ends."""
-    ends = places.selectExpr("*", "size(words) as n_words").selectExpr("id", "line_no", "a", "b", f"{ENDS} as ends")
+    """(a, b, first, places, keys): each content once, with its first place and its keys."""
+    keys = places.selectExpr("*", "size(words) as n_words").selectExpr("id", "line_no", "a", "b", f"{KEYS} as keys")
     first = F.min(F.struct("id", "line_no")).alias("first")
-    return ends.groupBy("a", "b").agg(first, F.count("*").alias("places"), F.first("ends").alias("ends"))
+    return keys.groupBy("a", "b").agg(first, F.count("*").alias("places"), F.first("keys").alias("keys"))
 
 
-def sharing_an_end(lines: DataFrame) -> DataFrame:
-    """(id, line_no) of the distinct ``lines`` that start or end like another one."""
-    ends = lines.selectExpr("a", "first", "explode(ends) as line_end")
-    several = ends.selectExpr("first", "min(a) over (partition by line_end) < max(a) over (partition by line_end) as shared")
-    return several.where("shared").select("first.*").distinct()
+def sharing_a_key(lines: DataFrame) -> DataFrame:
+    """(id, line_no) of the distinct ``lines`` that share a key with another one, as all near lines do."""
+    keys = lines.selectExpr("first.*", "explode(keys) as key")
+    return keys.selectExpr("id", "line_no", "count(*) over (partition by key) as lines").where("lines > 1").select("id", "line_no").distinct()
 
 
 def lines_at(frame: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -160,9 +174,9 @@ def repeated_lines(frame: DataFrame, least_words: int, store: str) -> DataFrame:
     spark, places = frame.sparkSession, line_places(frame, least_words)
     distinct_lines(places).write.parquet(f"{store}/lines")
     lines = spark.read.parquet(f"{store}/lines")
-    lines_at(frame, sharing_an_end(lines)).write.parquet(f"{store}/pieces")
+    lines_at(frame, sharing_a_key(lines)).write.parquet(f"{store}/pieces")
     near = near_earlier_lines(spark.read.parquet(f"{store}/pieces")).withColumn("near", F.lit(True))
-    needless = lines.drop("ends").join(near, "first", "left").where("places > 1 or near")
+    needless = lines.drop("keys").join(near, "first", "left").where("places > 1 or near")
     return (
         places.select("id", "line_no", "a", "b")
         .join(needless, ["a", "b"])

@@ -1,6 +1,5 @@
 """Operators that compare rows with each other. All texts are made up for the tests."""
 
-import collections
 import itertools
 
 import numpy as np
@@ -90,15 +89,9 @@ def near(words, others):
     return False
 
 
-def ends_of(words):
-    return {(k, side, *words[part]) for k in (2, 4) if (len(words) <= 8 if k == 2 else len(words) >= 8)
-            for side, part in enumerate((slice(k), slice(-k, None)))}
-
-
 def without_repeats(documents):
-    """Plain comparison of every line with all earlier ones that it might resemble."""
+    """Plain comparison of every line with all earlier ones."""
     split = {key: [line.strip(" ").split(" ") for line in text.split("\n")] for key, text in documents}
-    holders = collections.Counter(end for words in set(map(tuple, sum(split.values(), []))) if len(words) >= 5 for end in ends_of(words))
     seen, kept = [], {}
     for key, text in sorted(documents):
         kept[key] = []
@@ -106,8 +99,7 @@ def without_repeats(documents):
             if len(words) < 5:
                 kept[key].append(line)
                 continue
-            alike = any(holders[end] > 1 for end in ends_of(words))
-            if not (words in seen or alike and any(near(words, other) for other in seen)):
+            if not (words in seen or any(near(words, other) for other in seen)):
                 kept[key].append(line)
             seen.append(words)
     return {key: "\n".join(left) for key, left in kept.items()}
@@ -131,6 +123,17 @@ def test_lines_with_scattered_edits_are_removed(spark):
     assert removed[0] >= 19 and removed[1] >= 10
 
 
+def test_near_lines_may_start_and_end_differently(spark):
+    random = np.random.default_rng(8)
+    rows = []
+    for key, n_words in enumerate([6, 8, 12, 40, 60, 90, 200]):
+        words = [f"w{n}" for n in random.integers(0, 10**6, n_words)]
+        rows += [(2 * key, " ".join(words)), (2 * key + 1, " ".join([*words[1:], "other"] if n_words < 16 else ["new", *words[1:-1], "other"]))]
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == without_repeats(rows)
+    assert sum(text == "" for text in found.values()) >= 5
+
+
 def test_repeated_lines_agree_with_comparing_all(spark):
     random = np.random.default_rng(11)
     documents = []
