@@ -73,6 +73,11 @@ SEGMENTS = f"""
 """
 
 
+def n_words(pieces: str) -> str:
+    """The number of words in an array of pieces."""
+    return f"aggregate({pieces}, 0L, (n, piece) -> n + (piece & 1023))"
+
+
 def running_hashes(moved: int) -> str:
     """For each number of pieces, the combined hash of that many, each ``moved`` places up."""
     placed = f"transform(segment, (piece, i) -> xxhash64(i - {moved}, piece))"
@@ -147,21 +152,14 @@ def lines_at(frame: DataFrame, wanted: DataFrame) -> DataFrame:
     return scales.selectExpr("first", "zero_bits", f"{PIECES} as pieces")
 
 
-def near_earlier_lines(lines: DataFrame) -> DataFrame:
-    """(first) of the lines, given as (first, zero_bits, pieces), that are near an earlier one.
-
-    Of lines with a common variant each meets the earliest alone, however many
-    there are.
-    """
-    variants = lines.selectExpr("first", "zero_bits", f"explode({VARIANTS}) as variant")
-    earliest = "min(first) over (partition by zero_bits, variant) as earliest"
-    met = variants.selectExpr("first", "zero_bits", earliest).where("earliest < first").distinct()
+def near_the_earliest(meeting: DataFrame, lines: DataFrame) -> DataFrame:
+    """(first) of the ``meeting`` lines that are near the earliest one with the same variant."""
+    met = meeting.select("first", "zero_bits", "earliest").distinct()
     there = lines.selectExpr("first as earliest", "zero_bits", "pieces as others")
     pairs = met.join(lines, ["first", "zero_bits"]).join(there, ["earliest", "zero_bits"])
     # The distance between pieces, taken as letters, settles what equal hashes only suggest.
     letters = "array_join(transform({}, piece -> char(shiftright(piece, 10) & 127 | 128)), '')".format
     edits = f"levenshtein({letters('pieces')}, {letters('others')}, 2)"
-    n_words = "aggregate({}, 0L, (n, piece) -> n + (piece & 1023))".format
     changed = [
         f"{n_words(f'array_except({mine}, {other})')} <= {MOST_CHANGED} * {n_words(mine)}"
         for mine, other in (("pieces", "others"), ("others", "pieces"))
@@ -169,13 +167,65 @@ def near_earlier_lines(lines: DataFrame) -> DataFrame:
     return pairs.where(" and ".join([f"{edits} >= 0", *changed])).select("first").distinct()
 
 
+def near_any_earlier(lines: DataFrame) -> DataFrame:
+    """(first) of the lines, given as (first, zero_bits, pieces), that are near any earlier one.
+
+    Each line takes the form of every result of up to two changes: a piece is left
+    out or stands for any piece. Two lines are near if they share a form and
+    its changes, counting a piece that stands for any once, are two at most. So
+    the earliest lines with none, one and two pieces left out settle each form,
+    without comparing pairs. The rows grow with the square of a line's pieces.
+    """
+    hashes = lines.selectExpr("first", "zero_bits", "pieces as segment", "size(pieces) as n").selectExpr(
+        "*", f"{MOST_CHANGED} * {n_words('segment')} as most", *map(running_hashes, range(3))
+    )
+    # Places of the changes; n means none. A change leaves out 1 piece or 0.
+    changes = (
+        hashes.selectExpr("*", "explode(sequence(0, n)) as i")
+        .selectExpr("*", "explode(if(i < n, sequence(i + 1, n), array(n))) as j")
+        .where("if(i < n, segment[i] & 1023, 0) + if(j < n, segment[j] & 1023, 0) <= most")
+        .selectExpr("*", "array(x0, x1, x2) as x", "explode(if(i < n, array(0, 1), array(0))) as p")
+        .selectExpr("*", "explode(if(j < n, array(0, 1), array(0))) as q")
+    )
+    form = """
+        if(i = n, x0[n], x0[i] ^ x[p][i + 1] ^ x[p][j] ^ if(j = n, 0L, x[p + q][j + 1] ^ x[p + q][n])
+            ^ if(p = 0, xxhash64(i, 'any'), 0L) ^ if(j < n and q = 0, xxhash64(j - p, 'any'), 0L))
+    """
+    forms = changes.selectExpr("first", "zero_bits", f"{form} as form", "p + q as left_out", "2 - int(i < n) - int(j < n) as spare")
+    earliest = [
+        f"min(if(left_out <= {most}, first, null)) over (partition by zero_bits, form) as earliest_{most}" for most in range(3)
+    ]
+    return forms.selectExpr("*", *earliest).where("array(earliest_0, earliest_1, earliest_2)[spare] < first").select("first").distinct()
+
+
+def near_earlier_lines(lines: DataFrame, store: str) -> DataFrame:
+    """(first) of the lines, given as (first, zero_bits, pieces), that are near an earlier one.
+
+    Of lines with a common variant each meets the earliest first, however many
+    there are. That settles nearly all. The rest meet all lines of their variants.
+    """
+    spark = lines.sparkSession
+    variants = lines.selectExpr("first", "zero_bits", f"explode({VARIANTS}) as variant")
+    by_variant = "over (partition by zero_bits, variant)"
+    meeting = variants.selectExpr("*", f"min(first) {by_variant} as earliest", f"count(*) {by_variant} as n_lines")
+    meeting.where("earliest < first").write.parquet(f"{store}/meeting")
+    meeting = spark.read.parquet(f"{store}/meeting")
+    near_the_earliest(meeting, lines).write.parquet(f"{store}/near")
+    near = spark.read.parquet(f"{store}/near")
+    # Short lines with a common variant are all near each other.
+    unsettled = meeting.where("n_lines > 2 and zero_bits > 0").join(near, "first", "left_anti")
+    bits = F.broadcast(bitmap_of(unsettled, "zero_bits", "variant"))
+    crowd = variants.join(bits, bit_is_set("zero_bits", "variant")).select("first", "zero_bits").distinct()
+    return near.union(near_any_earlier(lines.join(crowd, ["first", "zero_bits"]))).distinct()
+
+
 def repeated_lines(frame: DataFrame, least_words: int, store: str) -> DataFrame:
     """(id, line_nos): per document, the numbers of the lines that earlier lines make needless."""
     spark, places = frame.sparkSession, line_places(frame, least_words)
     distinct_lines(places).write.parquet(f"{store}/lines")
     lines = spark.read.parquet(f"{store}/lines")
     lines_at(frame, sharing_a_key(lines)).write.parquet(f"{store}/pieces")
-    near = near_earlier_lines(spark.read.parquet(f"{store}/pieces")).withColumn("near", F.lit(True))
+    near = near_earlier_lines(spark.read.parquet(f"{store}/pieces"), store).withColumn("near", F.lit(True))
     needless = lines.drop("keys").join(near, "first", "left").where("places > 1 or near")
     return (
         places.select("id", "line_no", "a", "b")

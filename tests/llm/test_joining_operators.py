@@ -134,6 +134,23 @@ def test_near_lines_may_start_and_end_differently(spark):
     assert sum(text == "" for text in found.values()) >= 5
 
 
+def test_lines_near_a_later_one_with_the_same_half(spark):
+    random = np.random.default_rng(9)
+    rows = []
+    for group in range(0, 120, 12):
+        first, last, *others = ([f"w{n}" for n in random.integers(0, 10**6, 60)] for _ in range(6))
+        texts = [first + others[0], others[1] + last, first + others[2], others[3] + last, first + last]
+        for edits in ([30], [90], [20, 100], [10, 40], [70, 110]):
+            edited = list(first + last)
+            for place in edits:
+                edited[place : place + random.integers(0, 2)] = ["new"] * random.integers(0, 2)
+            texts.append(edited)
+        rows += [(group + n, " ".join(text)) for n, text in enumerate(texts)]
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == without_repeats(rows)
+    assert sum(text == "" for text in found.values()) >= 25
+
+
 def test_repeated_lines_agree_with_comparing_all(spark):
     random = np.random.default_rng(11)
     documents = []
