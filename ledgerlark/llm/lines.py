@@ -15,9 +15,10 @@ common. Most lines share none with any other one and are spared the variants.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlark.functions.bitmaps import bit_is_set, bitmap_of
 from ledgerlark.llm.tables import read_table, text_or_empty
 from ledgerlark.session import new_run_folder
 
@@ -26,9 +27,6 @@ MOST_PIECES = 4096
 #: Near lines lack at most this share of each other's words.
 MOST_CHANGED = 0.25
 
-#: Bits of the maps that spare rows a shuffle: 16 MB on each executor.
-MAP_BITS = 2**27
-
 #: Trailing zero bits that a word's hash needs to end a piece, by the number of words. Lines of nearly
 #: the same length on either side of a power of two meet at the shorter one's.
 ZERO_BITS = "array_distinct(transform(array(n_words, int(n_words * 0.9)), n -> greatest(0, length(bin(n)) - 4)))"
@@ -93,28 +91,6 @@ VARIANTS = f"""
 """
 
 
-def bitmap_of(frame: DataFrame, *keys: str) -> DataFrame:
-    """(bucket, bits): a bitmap with the bits of all ``keys`` in ``frame`` set, for :func:`bit_is_set`.
-
-    Its size is fixed, so it may be broadcast whatever the data. More keys only
-    let more rows pass that an exact join has to sort out.
-    """
-    return (
-        frame.selectExpr(f"pmod(xxhash64({', '.join(keys)}), {MAP_BITS}) as bit")
-        .selectExpr("bit div 32768 as bucket", "bit % 32768 as position")
-        .repartition("bucket")
-        .groupBy("bucket")
-        .agg(F.bitmap_construct_agg("position").alias("bits"))
-    )
-
-
-def bit_is_set(*keys: str) -> Column:
-    """Join condition with a bitmap: true for every row whose keys are in it, and for few others."""
-    bit = f"pmod(xxhash64({', '.join(keys)}), {MAP_BITS})"
-    byte = f"cast(conv(hex(substring(bits, int({bit} % 32768 div 8) + 1, 1)), 16, 10) as int)"
-    return F.expr(f"bucket = {bit} div 32768 and getbit({byte}, int({bit} % 8)) = 1")
-
-
 def line_places(frame: DataFrame, least_words: int) -> DataFrame:
     """(id, line_no, words, a, b) of the lines to be compared; a and b together name their content."""
     split = "transform(split(text, '\n'), line -> split(trim(line), ' '))"

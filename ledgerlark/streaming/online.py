@@ -1,11 +1,12 @@
 """Churn features that follow every order as it arrives, changes or moves to another contractor.
 
-Three tables are kept, each in hash buckets: the newest version of every order,
+Three tables are kept, each in hash buckets: the versions of every order,
 totals per contractor and order day, and the feature row of every contractor
 named by an order. A micro-batch takes the earlier version of each of its orders
 out of the day totals and adds the newest one, then computes the features of
 the contractors concerned from their days alone. It reads and rewrites only the
-buckets it touches. All three change together with the batch's number, so a
+buckets it touches. To those of orders it just adds its newest versions, until
+they have many parts. All three change together with the batch's number, so a
 repeated batch or a restart changes nothing.
 """
 
@@ -16,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlark.functions.bitmaps import with_keys
 from ledgerlark.operators import cleaning, features
 from ledgerlark.operators.marts import DEFAULT_AS_OF, newest_version
 from ledgerlark.plans.tables import Store, StoredTable
@@ -29,6 +31,8 @@ VERSION = [
 ]
 TOTALS = {"n_all": "bigint", "n_done": "bigint", "spend_done": "decimal(28,2)", "n_cancel": "bigint"}
 ORDERS, DAYS, FEATURES = "orders", "days", "features"
+#: Batches that may add to a bucket of orders before one rewrites it with the newest versions alone.
+MOST_PARTS = 32
 
 
 def _bucket(key: str, buckets: int) -> Column:
@@ -78,6 +82,11 @@ def update_features(
         folders[name] = [f for f in table.folders() if f not in gone] + written
         return table.read_folders(written, df.schema).drop(BUCKET)
 
+    def parts(name: str, touched: list[int]) -> int:
+        table = StoredTable(spark, root, name, BUCKET)
+        table.store = store
+        return len(table.partition_folders(touched))
+
     def buckets_of(df: DataFrame, key: str) -> list[int]:
         return [row[0] for row in df.select(_bucket(key, buckets)).distinct().collect()]
 
@@ -86,9 +95,12 @@ def update_features(
         ids = arrived.select("order_id").distinct()
         touched = buckets_of(arrived, "order_id")
         known = stored(ORDERS, arrived, touched)
-        earlier = known.join(ids, "order_id", "left_semi")
-        orders = replace(ORDERS, newest_version(known.unionByName(arrived), "order_id"), "order_id", touched)
-        newest = orders.join(ids, "order_id", "left_semi")
+        earlier = newest_version(with_keys(known, ids, "order_id"), "order_id").persist()
+        if parts(ORDERS, touched) < MOST_PARTS * len(touched):
+            newest = replace(ORDERS, newest_version(earlier.unionByName(arrived), "order_id"), "order_id", [])
+        else:
+            orders = replace(ORDERS, newest_version(known.unionByName(arrived), "order_id"), "order_id", touched)
+            newest = with_keys(orders, ids, "order_id")
 
         named = arrived.select("contractor_id").union(earlier.select("contractor_id")).distinct().persist()
         touched = buckets_of(named, "contractor_id")
@@ -102,6 +114,7 @@ def update_features(
         replace(FEATURES, kept.unionByName(rows), "record_id", touched)
         store.publish(schemas, folders, {"batch": batch_id})
         named.unpersist()
+        earlier.unpersist()
     finally:
         arrived.unpersist()
 

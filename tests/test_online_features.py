@@ -4,7 +4,9 @@ from helpers import contractors, items, orders
 
 from ledgerlark.operators import features
 from ledgerlark.operators.marts import DEFAULT_AS_OF
+from ledgerlark.plans.tables import StoredTable
 from ledgerlark.plans.warehouse import Warehouse
+from ledgerlark.streaming import online
 from ledgerlark.streaming.online import read_current_features, run_online_features, update_features
 
 WAVES = [
@@ -37,3 +39,18 @@ def test_features_follow_each_order(spark, scratch):
     # A batch that is repeated after its results were published.
     update_features(spark, f"{scratch}/online", orders(spark, WAVES[0]), w.dim_contractors, 2, DEFAULT_AS_OF, 3)
     assert _rows(read_current_features(spark, f"{scratch}/online").select(*expected.columns)) == _rows(expected)
+
+
+def test_batches_add_to_the_stored_orders_until_there_are_many_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(online, "MOST_PARTS", 2)
+    people = contractors(spark, [(f"C{n}", f"Shop {n}", "West", "starter", "2023-01-01") for n in range(1, 5)])
+    everything = orders(spark, [row for wave in WAVES for row in wave])
+    w = Warehouse(spark, feeds={"order_feed": everything, "order_items": items(spark, []), "contractors": people})
+    folders = []
+    for n, wave in enumerate(WAVES):
+        update_features(spark, scratch, orders(spark, wave), w.dim_contractors, n, DEFAULT_AS_OF, 1)
+        folders.append(StoredTable(spark, scratch, online.ORDERS, online.BUCKET).folders())
+    assert [len(f) for f in folders] == [1, 2, 1] and folders[0][0] in folders[1]
+    named = w.stg_orders.select("contractor_id").distinct()
+    expected = features.churn_features(w.dim_contractors.join(named, "contractor_id"), w.fct_orders, [DEFAULT_AS_OF])
+    assert _rows(read_current_features(spark, scratch).select(*expected.columns)) == _rows(expected)
