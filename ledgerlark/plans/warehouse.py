@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.parse import drop_date, trim_spaces
 from ledgerlark.operators import cleaning, marts
-from ledgerlark.plans.sinks import merge_checked_batch, publish_table, upsert
-from ledgerlark.plans.tables import NULL_PARTITION, StoredTable
+from ledgerlark.plans.sinks import publish_table, upsert
+from ledgerlark.plans.tables import StoredTable
 from ledgerlark.session import new_run_folder, use_utc
 from ledgerlark.sources.raw import RawTables
 
@@ -246,7 +246,7 @@ def fact_rows_by_drop_date(stg_orders: DataFrame, stg_items: DataFrame) -> DataF
     )
     lines = stg_items.select(
         "item_id", "order_id", "quantity", "line_amount", "_loaded_at", drop_date("source_file").alias("drop_date")
-    ).where(F.col("drop_date").isNotNull()).distinct()
+    ).where(F.col("drop_date").isNotNull()).repartition("item_id").distinct()  # dealt once, for the window too
     by_item = Window.partitionBy("item_id").orderBy("_loaded_at", "order_id", "quantity", "line_amount", "drop_date")
     versions = lines.select(
         "*",
@@ -300,28 +300,19 @@ def replay_drops(w: Warehouse, location: str) -> DataFrame:
     At each drop date the orders with a header or line in that date's drops
     get their fact row as computed from all drops up to that date, upserted
     into the fact left by the previous date. All dates' rows are computed and
-    stored in one distributed pass, a folder per date. That pass also makes their
-    keys unique per date and tells which months each date touches, so a step
-    reads its own folder and those months only.
+    stored in one distributed pass, a folder per date, which also makes their
+    keys unique per date. A step reads and writes its own date's rows alone,
+    however large the fact has become.
     """
     spark = w.spark
-    by_order = Window.partitionBy("order_id").orderBy("drop_date")
-    # Folder names of months, that of a missing one included.
-    month = F.coalesce(F.col(FACT_PARTITION).cast("string"), F.lit(NULL_PARTITION))
-    rows = (
-        fact_rows_by_drop_date(w.stg_orders, w.stg_order_items)
-        .withColumn("_months", F.array_compact(F.array(month, F.lag(month).over(by_order))))
-    )
+    rows = fact_rows_by_drop_date(w.stg_orders, w.stg_order_items)
     batches = new_run_folder(spark, "fct_replay_batches") + "/batches"
     rows.repartition("drop_date").write.partitionBy("drop_date").parquet(batches)
-    stored = spark.read.schema(rows.schema).parquet(batches)
-    # One row per drop date, with a few months each.
-    touched = stored.select("drop_date", F.explode("_months").alias("month")).groupBy("drop_date").agg(F.collect_set("month"))
+    days = spark.read.schema("drop_date date").parquet(batches).distinct()
     batch_schema = rows.drop("drop_date").schema
     fact = StoredTable(spark, location, partition_by=FACT_PARTITION)
-    for day, months in sorted(touched.collect()):
-        batch = spark.read.schema(batch_schema).parquet(f"{batches}/drop_date={day}").drop("_months")
-        merge_checked_batch(fact, batch, "order_id", {None if m == NULL_PARTITION else m for m in months})
+    steps = (spark.read.schema(batch_schema).parquet(f"{batches}/drop_date={day}") for (day,) in sorted(days.collect()))
+    fact.merge(steps, "order_id")
     return fact.read()
 
 

@@ -48,3 +48,9 @@ def test_each_drop_date_leaves_the_fact_of_all_drops_so_far(spark, scratch):
     assert {r["order_id"]: (str(r["created_month"]), r["line_item_count"]) for r in final.collect()} == {
         "O1": ("2023-12-01", 0), "O2": ("2024-01-01", 1), "O3": ("2024-01-01", 1),
     }
+
+
+def test_a_drop_date_writes_only_the_orders_it_touches(spark, scratch):
+    replay_drops(_warehouse(spark, 5), scratch)
+    # O1 and O2 on the first day, O1, then O2 and O3, then both orders of the moved line.
+    assert sum(spark.read.parquet(str(run)).count() for run in Path(scratch).glob("_run=*")) == 2 + 1 + 2 + 2

@@ -253,3 +253,18 @@ def test_materialize_as_view_or_table(spark, scratch):
     assert _rows(sinks.materialize(spark, df, scratch, "table"), "id") == [(1,), (2,)]
     with pytest.raises(ValueError):
         sinks.materialize(spark, df, scratch, "cube")
+
+
+def test_merged_rows_take_the_place_of_earlier_ones(spark, scratch):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "id int, part string, n int")
+
+    table = StoredTable(spark, scratch, partition_by="part")
+    table.replace(rows((1, "a", 1), (2, "a", 1), (3, None, 1)))
+    table.merge([rows((1, "b", 5), (4, "a", 2)), rows((1, "a", 3), (3, "a", None))], "id")
+    merged = sorted(tuple(r) for r in StoredTable(spark, scratch, partition_by="part").read().collect())
+    assert merged == [(1, "a", 3), (2, "a", 1), (3, "a", None), (4, "a", 2)]
+    with pytest.raises(ValueError):
+        table.replace_partitions(rows((1, "a", 4)), ["a"])
+    table.replace(rows((7, "a", 1), (7, "a", 2)))
+    assert table.read().count() == 2
